@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from subfunnel import workspace
-from subfunnel.plans import winback
+from subfunnel.plans import attribution, web_reports, winback
 from subfunnel.sources import sinks
 from subfunnel.sources.tables import Tables
 
@@ -46,3 +46,93 @@ def winback_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 def winback_loyalty(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return winback.winback_loyalty(winback.winback_flags(t.subscriptions, BILLING_START, BILLING_AS_OF))
+
+
+# ---------------------------------------------------------------------------
+# Web attribution
+
+
+def _performance(t: Tables, lo: dt.date = WEB_LO, hi: dt.date = WEB_HI, match: str = "exact") -> DataFrame:
+    return attribution.site_performance(t.sessions, t.purchases, t.code_ranking, t.code_groups, lo, hi, match)
+
+
+def session_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return attribution.session_purchases(Tables(spark, tables_dir).purchases, WEB_LO, WEB_HI)
+
+
+def touchpoint_explode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return attribution.touchpoint_explode(Tables(spark, tables_dir).sessions, WEB_LO, WEB_HI)
+
+
+def sessions_with_ranked_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return attribution.sessions_with_ranked_codes(t.sessions, t.code_ranking, WEB_LO, WEB_HI)
+
+
+def ranked_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return attribution.ranked_attribution(t.sessions, t.purchases, t.code_ranking, WEB_LO, WEB_HI)
+
+
+def ranked_attribution_like_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return attribution.ranked_attribution(t.sessions, t.purchases, t.code_ranking, WEB_LO, WEB_HI, match="like")
+
+
+def site_performance_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish site performance for the whole web period, clustered by date."""
+    db = workspace.new_database(spark)
+    perf = _performance(Tables(spark, tables_dir))
+    return sinks.replace_table(perf, f"{db}.site_performance", cluster_by=["activity_date"], sort_by=["activity_date"])
+
+
+def site_performance_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seed the published table with a full build, then refresh its last 17 dates.
+
+    Returns the published table restricted to the refreshed window.
+    """
+    t = Tables(spark, tables_dir)
+    db = workspace.new_database(spark)
+    target = f"{db}.site_performance"
+    sinks.replace_table(_performance(t), target, partition_by=["activity_date"])
+    attribution.refresh_site_performance(
+        t.sessions, t.purchases, t.code_ranking, t.code_groups, target, f"{db}.site_performance_staging", WEB_HI
+    )
+    lo = WEB_HI - dt.timedelta(days=16)
+    from pyspark.sql import functions as F
+
+    return spark.table(target).filter(F.col("activity_date").between(F.lit(lo), F.lit(WEB_HI))).select(
+        *attribution.PERFORMANCE_COLUMNS
+    )
+
+
+def attribution_code_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return attribution.code_ranking(Tables(spark, tables_dir).purchases, WEB_LO, WEB_HI)
+
+
+def top_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return web_reports.top_codes(_performance(Tables(spark, tables_dir)))
+
+
+def traffic_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return web_reports.traffic_breakdown(_performance(Tables(spark, tables_dir)))
+
+
+def conversion_by_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return web_reports.conversion_by_plan(_performance(Tables(spark, tables_dir)))
+
+
+def daily_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return web_reports.daily_trend(_performance(Tables(spark, tables_dir)))
+
+
+def funnel_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return web_reports.funnel_rates(_performance(Tables(spark, tables_dir)))
+
+
+def attribution_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return web_reports.attribution_rate(_performance(Tables(spark, tables_dir)))
+
+
+def daily_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return web_reports.daily_anomalies(_performance(Tables(spark, tables_dir)))

@@ -19,7 +19,21 @@ def _text(value) -> str:
     return str(value)
 
 
+def _exists(name: str) -> bool:
+    return resources.files("subfunnel.plans").joinpath(f"{name}.sql").is_file()
+
+
 def load(name: str, **params) -> str:
-    """The SQL file ``name``.sql with its ``$parameters`` filled in."""
-    text = resources.files("subfunnel.plans").joinpath(f"{name}.sql").read_text()
-    return Template(text).substitute({k: _text(v) for k, v in params.items()})
+    """The SQL file ``name``.sql with its ``$parameters`` filled in.
+
+    A placeholder naming another SQL file is replaced by that file's query
+    (with the same parameters), so a report can start from the table it reads.
+    """
+    template = Template(resources.files("subfunnel.plans").joinpath(f"{name}.sql").read_text())
+    values = {k: _text(v) for k, v in params.items()}
+    for ident in template.get_identifiers():
+        if ident not in values and _exists(ident):
+            values[ident] = "\n".join(
+                line for line in load(ident, **params).splitlines() if not line.lstrip().startswith("--")
+            )
+    return template.substitute(values)
