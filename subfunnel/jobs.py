@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from subfunnel import workspace
-from subfunnel.plans import attribution, web_reports, winback
+from subfunnel.plans import attribution, mix, renewals, runlog, web_reports, winback
 from subfunnel.sources import sinks
 from subfunnel.sources.tables import Tables
 
@@ -23,6 +23,8 @@ BILLING_START = dt.date(2023, 1, 1)
 BILLING_AS_OF = dt.date(2026, 9, 1)
 WEB_LO = dt.date(2025, 1, 1)
 WEB_HI = dt.date(2026, 6, 30)
+# Wall-clock time of a run, in UTC; the business date is the day before, in the reporting zone.
+RUN_NOW = dt.datetime(2026, 9, 1, 12, 0, 0)
 
 
 def winback_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,3 +138,92 @@ def attribution_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return web_reports.daily_anomalies(_performance(Tables(spark, tables_dir)))
+
+
+# ---------------------------------------------------------------------------
+# Renewals and fixed mix
+
+# Fixed baseline period of the fixed-mix comparison.
+BASELINE_LO = dt.date(2025, 1, 1)
+BASELINE_HI = dt.date(2025, 3, 31)
+
+
+def renewal_cohort_base(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return renewals.cohort_base(Tables(spark, tables_dir).subscriptions, BILLING_START, BILLING_AS_OF)
+
+
+def renewal_cash_expiry_base(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return renewals.cash_expiry_base(Tables(spark, tables_dir).subscriptions, BILLING_START, BILLING_AS_OF)
+
+
+def renewal_receipt_base(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return renewals.receipt_base(Tables(spark, tables_dir).subscriptions, BILLING_START, BILLING_AS_OF)
+
+
+def renewal_cash_basis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    subs = Tables(spark, tables_dir).subscriptions
+    return renewals.cash_basis(
+        renewals.cash_expiry_base(subs, BILLING_START, BILLING_AS_OF),
+        renewals.receipt_base(subs, BILLING_START, BILLING_AS_OF),
+    )
+
+
+def renewal_cash_basis_union(spark: SparkSession, tables_dir: str) -> DataFrame:
+    subs = Tables(spark, tables_dir).subscriptions
+    return renewals.cash_basis_union(
+        renewals.cash_expiry_base(subs, BILLING_START, BILLING_AS_OF),
+        renewals.receipt_base(subs, BILLING_START, BILLING_AS_OF),
+    )
+
+
+def renewal_cohort_basis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    subs = Tables(spark, tables_dir).subscriptions
+    return renewals.cohort_basis(renewals.cohort_base(subs, BILLING_START, BILLING_AS_OF))
+
+
+def renewal_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    subs = Tables(spark, tables_dir).subscriptions
+    return renewals.renewal_rates(renewals.stacked_bases(subs, BILLING_START, BILLING_AS_OF))
+
+
+def _calendar(spark: SparkSession, subs: DataFrame) -> DataFrame:
+    return mix.relative_calendar(spark, mix.earliest_bill_date(subs), BILLING_AS_OF)
+
+
+def relative_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _calendar(spark, Tables(spark, tables_dir).subscriptions)
+
+
+def baseline_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    subs = Tables(spark, tables_dir).subscriptions
+    return mix.baseline_mix(renewals.stacked_bases(subs, BILLING_START, BILLING_AS_OF), BASELINE_LO, BASELINE_HI)
+
+
+def period_actuals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Actuals at all three grains, stacked."""
+    subs = Tables(spark, tables_dir).subscriptions
+    facts = renewals.stacked_bases(subs, BILLING_START, BILLING_AS_OF)
+    return mix.period_actuals(facts, _calendar(spark, subs))
+
+
+def _fixed_mix(spark: SparkSession, subs: DataFrame, facts: DataFrame | None = None) -> DataFrame:
+    facts = facts if facts is not None else renewals.stacked_bases(subs, BILLING_START, BILLING_AS_OF)
+    actuals = mix.period_actuals(facts, _calendar(spark, subs))
+    baseline = mix.baseline_mix(facts, BASELINE_LO, BASELINE_HI)
+    return mix.fixed_mix(actuals, baseline, BASELINE_LO, BASELINE_HI)
+
+
+def fixed_mix_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Truncate and reload the fixed-mix table, then log its freshness."""
+    t = Tables(spark, tables_dir)
+    db = workspace.new_database(spark)
+    facts = workspace.materialise(renewals.stacked_bases(t.subscriptions, BILLING_START, BILLING_AS_OF), f"{db}.renewal_bases")
+    published = sinks.reload_table([_fixed_mix(spark, t.subscriptions, facts)], f"{db}.renewal_fixed_mix")
+    sinks.replace_table(t.run_log, f"{db}.run_log")
+    entry = runlog.freshness_row(published, "renewal_fixed_mix", "period", RUN_NOW)
+    sinks.append_rows(entry, f"{db}.run_log")
+    return published
+
+
+def fixed_mix_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mix.fixed_mix_rate(_fixed_mix(spark, Tables(spark, tables_dir).subscriptions))
