@@ -11,10 +11,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from subfunnel import workspace
-from subfunnel.plans import attribution, mix, renewals, runlog, web_reports, winback
-from subfunnel.sources import sinks
+from subfunnel.operators import profile, quality
+from subfunnel.plans import attribution, mix, renewals, runlog, validation, web_reports, winback
+from subfunnel.sources import schemas, sinks
 from subfunnel.sources.tables import Tables
 
 # Default reporting parameters.  Bill lines run from 2023; the run date is the
@@ -101,8 +103,6 @@ def site_performance_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
         t.sessions, t.purchases, t.code_ranking, t.code_groups, target, f"{db}.site_performance_staging", WEB_HI
     )
     lo = WEB_HI - dt.timedelta(days=16)
-    from pyspark.sql import functions as F
-
     return spark.table(target).filter(F.col("activity_date").between(F.lit(lo), F.lit(WEB_HI))).select(
         *attribution.PERFORMANCE_COLUMNS
     )
@@ -227,3 +227,171 @@ def fixed_mix_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fixed_mix_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mix.fixed_mix_rate(_fixed_mix(spark, Tables(spark, tables_dir).subscriptions))
+
+
+# ---------------------------------------------------------------------------
+# Data-quality checks, with the parameters each check is run with by default
+
+TODAY = RUN_NOW.date()
+
+
+def check_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    subs = Tables(spark, tables_dir).subscriptions
+    return quality.check_row_count(subs, "subscriptions", ["prior_bill_id", "prior_line_number"], "paid_through_date")
+
+
+def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cols = ["session_id", "activity_date", "channel", "device", "region"]
+    return quality.check_not_null(Tables(spark, tables_dir).sessions, cols)
+
+
+def check_placeholder_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_placeholder_rate(Tables(spark, tables_dir).sessions, "customer_state", "Unknown", 50.0)
+
+
+def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_unique(Tables(spark, tables_dir).subscriptions, ["prior_bill_id", "prior_line_number"])
+
+
+def check_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_fanout(Tables(spark, tables_dir).purchases, ["session_id", "activity_date"], "bill_id", 10)
+
+
+def check_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return quality.check_orphans(t.purchases, t.sessions, ["session_id", "activity_date"], "purchases->sessions")
+
+
+def check_join_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return quality.check_join_coverage(t.purchases, "code", t.code_ranking, "code", "purchases.code")
+
+
+def check_date_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    subs = Tables(spark, tables_dir).subscriptions
+    return quality.check_date_range(subs, "paid_through_date", BILLING_START, BILLING_AS_OF, TODAY)
+
+
+def check_value_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_value_range(Tables(spark, tables_dir).purchases, ["units", "revenue"], 0)
+
+
+def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_accepted_values(Tables(spark, tables_dir).sessions, "device", ["desktop", "mobile", "tablet"])
+
+
+def check_row_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_row_rule(Tables(spark, tables_dir).subscriptions)
+
+
+def check_filter_leak(spark: SparkSession, tables_dir: str) -> DataFrame:
+    subs = Tables(spark, tables_dir).subscriptions
+    flags = winback.winback_flags(subs, BILLING_START, BILLING_AS_OF)
+    bad = (
+        F.col("prior_exclude_reason").isNotNull()
+        | ~F.coalesce(F.col("prior_primary"), F.lit(False))
+        | (F.lower(F.col("prior_group")) == winback.EXCLUDED_GROUP)
+    )
+    clean = (
+        F.col("prior_exclude_reason").isNull()
+        & (F.col("prior_primary") == F.lit(True))
+        & (F.lower(F.col("prior_group")) != winback.EXCLUDED_GROUP)
+    )
+    return quality.check_filter_leak(
+        flags, subs, "winback_flags", winback.KEY, ["resource_id", "family", "prior_customer_id", "cancel_date"], bad, clean
+    )
+
+
+def check_string_length(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return quality.check_string_length(t.sessions, "sessions", ["page_paths", "impression_codes"]).unionByName(
+        quality.check_string_length(t.subscriptions, "subscriptions", ["prior_version"])
+    )
+
+
+def check_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_schema(spark, Tables(spark, tables_dir).purchases, "purchases", schemas.PURCHASES)
+
+
+def check_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    sessions = attribution.eligible_sessions(t.sessions, WEB_LO, WEB_HI)
+    bought = attribution.session_purchases(t.purchases, WEB_LO, WEB_HI)
+    perf = _performance(t).drop("code_group").distinct()
+    return quality.check_reconcile(
+        source={"session_cnt": F.sum("session_cnt"), "revenue": F.sum("revenue"), "purchase_sessions": F.sum("purchase_session")},
+        target={"session_cnt": F.sum("session_cnt"), "revenue": F.sum("revenue"), "purchase_sessions": F.sum("purchase_sessions")},
+        source_df={"session_cnt": sessions, "revenue": bought, "purchase_sessions": bought},
+        target_df=perf,
+        subject="site_performance",
+        tolerances={"session_cnt": 100, "revenue": 1000, "purchase_sessions": 0},
+    )
+
+
+def check_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_daily_volume(Tables(spark, tables_dir).sessions, "activity_date", WEB_LO, WEB_HI, "sessions")
+
+
+def check_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    subs = Tables(spark, tables_dir).subscriptions
+    return quality.check_freshness(subs, "paid_through_date", BILLING_AS_OF, "subscriptions")
+
+
+def check_group_metric(spark: SparkSession, tables_dir: str) -> DataFrame:
+    base = renewals.cohort_base(Tables(spark, tables_dir).subscriptions, BILLING_START, BILLING_AS_OF)
+    return quality.check_group_metric(base)
+
+
+# Data sets whose loads are logged in the run log.
+LOGGED_DATASETS = ["winback", "site_performance", "renewal_facts", "renewal_summary", "renewal_fixed_mix"]
+
+
+def check_run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_run_log(spark, Tables(spark, tables_dir).run_log, LOGGED_DATASETS)
+
+
+def date_alignment_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return quality.check_date_alignment(t.sessions, t.purchases, "activity_date", WEB_LO, WEB_HI, "sessions~purchases")
+
+
+def single_flag_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    bought = attribution.session_purchases(Tables(spark, tables_dir).purchases, WEB_LO, WEB_HI)
+    return quality.check_single_flag(bought, "session_id", "purchase_session", "session_purchases")
+
+
+def subscription_spec(t: Tables, stop_on_fail: bool = False) -> validation.ValidationSpec:
+    """The validation spec of the bill-line feed."""
+    return validation.ValidationSpec(
+        table="subscriptions",
+        keys=["prior_bill_id", "prior_line_number"],
+        date_col="paid_through_date",
+        date_lo=BILLING_START,
+        date_hi=BILLING_AS_OF,
+        today=TODAY,
+        not_null=["prior_bill_id", "prior_line_number", "paid_through_date", "prior_customer_id", "prior_product_id"],
+        measures=["expiry_qty", "renewal_qty"],
+        parents=[
+            validation.Parent("prior_customer_id", t.customer_current, "customer_id", "subscriptions->customer_current"),
+            validation.Parent("prior_product_id", t.products, "product_id", "subscriptions->products"),
+        ],
+        accepted={"bill_type": ["Renewal", "Trial Conversion", "Upgrade", "Downgrade"]},
+        stop_on_fail=stop_on_fail,
+    )
+
+
+def table_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    db = workspace.new_database(spark)
+    return validation.validate_table(t.subscriptions, subscription_spec(t), f"{db}.subscriptions_validation")
+
+
+def data_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.data_dictionary(Tables(spark, tables_dir).subscriptions)
+
+
+def table_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.table_summary(
+        Tables(spark, tables_dir).purchases, "activity_date", ["units", "revenue"], ["code", "session_id", "channel"],
+        ["total_units", "total_revenue"], ["distinct_codes", "distinct_sessions", "distinct_channels"],
+    )

@@ -114,6 +114,7 @@ SUBSCRIPTION_REPORT_COLUMNS = [
 
 
 def struct_type(columns: list[tuple[str, str]]) -> StructType:
+    """The schema as a StructType (needs an active session to parse the types)."""
     return StructType.fromDDL(_ddl(columns))
 
 
