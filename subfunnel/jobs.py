@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subfunnel import workspace
+from subfunnel.functions import columns
 from subfunnel.operators import profile, quality
-from subfunnel.plans import attribution, mix, renewals, runlog, validation, web_reports, winback
+from subfunnel.plans import attribution, enrichment, mix, renewals, runlog, validation, web_reports, winback
 from subfunnel.sources import schemas, sinks
 from subfunnel.sources.tables import Tables
 
@@ -395,3 +396,73 @@ def table_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         Tables(spark, tables_dir).purchases, "activity_date", ["units", "revenue"], ["code", "session_id", "channel"],
         ["total_units", "total_revenue"], ["distinct_codes", "distinct_sessions", "distinct_channels"],
     )
+
+
+# ---------------------------------------------------------------------------
+# Enrichment, labels and keys
+
+# The reseller account left out of migration status, and the current-state
+# source type whose flags are reported.
+EXCLUDED_CUSTOMER = 2999999917
+CURRENT_SOURCE = "Organic"
+
+
+def product_geo_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return enrichment.product_geo_enrichment(t.subscriptions, t.products, t.country_map)
+
+
+def subline_derivation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return enrichment.subline_derivation(Tables(spark, tables_dir).products)
+
+
+def customer_snapshot_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return enrichment.customer_snapshot_flags(
+        t.subscriptions, t.customer_history, t.customer_current, t.migrations, EXCLUDED_CUSTOMER, CURRENT_SOURCE
+    )
+
+
+def customer_state_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the as-of customer state of each line, and a one-row report of lines without a snapshot."""
+    t = Tables(spark, tables_dir)
+    db = workspace.new_database(spark)
+    state = sinks.replace_table(enrichment.customer_state_as_of(t.subscriptions, t.customer_history), f"{db}.customer_state")
+    sinks.replace_table(enrichment.lines_without_snapshot(state), f"{db}.customer_state_report")
+    return state
+
+
+def segment_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return enrichment.segment_revenue(t.subscriptions, t.migrations, BILLING_START, BILLING_AS_OF, EXCLUDED_CUSTOMER)
+
+
+def dimension_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cols = ["family", "prior_region", "prior_customer_type", "prior_term_unit"]
+    tuples = Tables(spark, tables_dir).subscriptions.select(*cols).distinct()
+    return tuples.withColumn("dim_key", columns.dimension_key(cols))
+
+
+def ticket_tag_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    log = Tables(spark, tables_dir).run_log
+    return log.select("dataset", "run_ts", columns.ticket_tag("error").alias("tag"))
+
+
+def dataset_freshness_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the freshness row of the bill-line feed to a copy of the run log; return the row."""
+    t = Tables(spark, tables_dir)
+    db = workspace.new_database(spark)
+    sinks.replace_table(t.run_log, f"{db}.run_log")
+    row = runlog.freshness_row(t.subscriptions, "subscriptions", "paid_through_date", RUN_NOW)
+    sinks.append_rows(row, f"{db}.run_log")
+    return spark.table(f"{db}.run_log").filter(F.col("dataset") == "subscriptions").select(*runlog.LOG_COLUMNS)
+
+
+def run_log_expected_date_reset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrite a copy of the run log with the renewal facts' expected date set to yesterday."""
+    t = Tables(spark, tables_dir)
+    db = workspace.new_database(spark)
+    table = f"{db}.run_log"
+    sinks.replace_table(t.run_log, table)
+    staged = workspace.materialise(runlog.reset_expected_date(spark.table(table), "renewal_facts", TODAY), f"{db}.run_log_staged")
+    return sinks.replace_table(staged, table)
