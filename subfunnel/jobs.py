@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from subfunnel import workspace
 from subfunnel.functions import columns
-from subfunnel.operators import profile, quality
+from subfunnel.operators import drift, profile, quality
 from subfunnel.plans import attribution, enrichment, mix, renewals, runlog, validation, web_reports, winback
-from subfunnel.sources import schemas, sinks
-from subfunnel.sources.tables import Tables
+from subfunnel.sources import loads, schemas, sinks
+from subfunnel.sources.tables import Tables, read_declared
 
 # Default reporting parameters.  Bill lines run from 2023; the run date is the
 # first day after the latest business dates, so the windows cover all data.
@@ -466,3 +466,77 @@ def run_log_expected_date_reset(spark: SparkSession, tables_dir: str) -> DataFra
     sinks.replace_table(t.run_log, table)
     staged = workspace.materialise(runlog.reset_expected_date(spark.table(table), "renewal_facts", TODAY), f"{db}.run_log_staged")
     return sinks.replace_table(staged, table)
+
+
+# ---------------------------------------------------------------------------
+# Loads
+
+# Load-time boundaries used by the merge and incremental loads.
+MERGE_MARK = dt.datetime(2026, 6, 1)
+FIRST_LOAD_UNTIL = dt.datetime(2026, 1, 1)
+LOAD_UNTIL = dt.datetime(2027, 12, 31)
+
+
+def _clean_subscriptions(spark: SparkSession, tables_dir: str, db: str) -> DataFrame:
+    raw = read_declared(spark, tables_dir, "subscriptions")
+    return loads.clean_load(
+        raw, f"{db}.subscriptions_clean", f"{db}.subscriptions_quarantine",
+        reject=F.col("paid_through_date").isNull(), dedupe_keys=loads.LINE_KEY,
+        partition_col=loads.MONTH_COLUMN, partition_expr=F.trunc("paid_through_date", "month"),
+    )
+
+
+def subscriptions_clean_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = workspace.new_database(spark)
+    return _clean_subscriptions(spark, tables_dir, db).select(*schemas.SUBSCRIPTION_REPORT_COLUMNS)
+
+
+def sessions_clean_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = workspace.new_database(spark)
+    raw = read_declared(spark, tables_dir, "sessions")
+    clean = loads.clean_load(
+        raw, f"{db}.sessions_clean", f"{db}.sessions_quarantine",
+        reject=F.col("session_id").isNull(), partition_col="activity_date", partition_expr=F.col("activity_date"),
+    )
+    return clean.select(*[n for n, _ in schemas.SESSIONS])
+
+
+def subscriptions_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load rows up to the mark as the clean table, then merge the later rows into it by key."""
+    db = workspace.new_database(spark)
+    raw = read_declared(spark, tables_dir, "subscriptions")
+    target = f"{db}.subscriptions_clean"
+    month = F.trunc("paid_through_date", "month")
+    base = raw.filter(F.col("loaded_at") <= F.lit(MERGE_MARK)).distinct().withColumn(loads.MONTH_COLUMN, month)
+    sinks.replace_table(base, target, partition_by=[loads.MONTH_COLUMN])
+    changes = raw.filter(F.col("loaded_at") > F.lit(MERGE_MARK))
+    merged = loads.upsert_by_key(spark, target, changes, loads.LINE_KEY, loads.MONTH_COLUMN, month, f"{db}.merge_log")
+    return merged.select(*schemas.SUBSCRIPTION_REPORT_COLUMNS)
+
+
+def subscriptions_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two increments from an empty target: up to the first boundary, then resuming from the stored mark."""
+    db = workspace.new_database(spark)
+    raw = read_declared(spark, tables_dir, "subscriptions")
+    target, state = f"{db}.subscriptions_loaded", f"{db}.subscriptions_mark"
+    month = F.trunc("paid_through_date", "month")
+    for until in (FIRST_LOAD_UNTIL, LOAD_UNTIL):
+        loads.load_incremental(spark, raw, target, state, until, partition_expr=month)
+    return spark.table(target).select(*schemas.SUBSCRIPTION_REPORT_COLUMNS)
+
+
+def archive_old_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = workspace.new_database(spark)
+    subs = Tables(spark, tables_dir).subscriptions
+    marked = workspace.materialise(loads.archive_old_rows(subs, BILLING_AS_OF), f"{db}.subscriptions_marked")
+    loads.write_archive(marked, f"{db}.subscriptions_archive", f"{db}.subscriptions_kept")
+    return marked.select("prior_bill_id", "prior_line_number", "paid_through_date", "archived")
+
+
+def step_count_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts of the renewal job's steps with the change from the step before."""
+    subs = Tables(spark, tables_dir).subscriptions
+    clean = subs.dropDuplicates(loads.LINE_KEY).filter(F.col("paid_through_date").isNotNull())
+    base = renewals.cohort_base(clean, BILLING_START, BILLING_AS_OF)
+    steps = [("raw", subs), ("clean", clean), ("cohort_base", base), ("cohort_basis", renewals.cohort_basis(base))]
+    return drift.step_count_drift(steps)

@@ -77,6 +77,8 @@ def update_where(df: DataFrame, cond: Column, values: dict[str, Column]) -> Data
 
 
 def _partition_literal(value) -> str:
+    if value is None:
+        return "NULL"
     if isinstance(value, (dt.date, dt.datetime)):
         return f"DATE'{value.isoformat()[:10]}'"
     if isinstance(value, str):
