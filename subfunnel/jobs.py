@@ -99,7 +99,7 @@ def site_performance_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     db = workspace.new_database(spark)
     target = f"{db}.site_performance"
-    sinks.replace_table(_performance(t), target, partition_by=["activity_date"])
+    sinks.replace_table(_performance(t), target, partition_by=["activity_date"], cluster_by=["activity_date"])
     attribution.refresh_site_performance(
         t.sessions, t.purchases, t.code_ranking, t.code_groups, target, f"{db}.site_performance_staging", WEB_HI
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, MapType, ArrayType, StructType
 
@@ -16,15 +16,19 @@ def _comparable(field) -> bool:
 def data_dictionary(df: DataFrame) -> DataFrame:
     """One row per column in table order: type, NULL count, distinct count, min and max as text.
 
-    All columns are measured in one aggregate; the distinct counts are exact.
-    Minimum and maximum compare values by their own type (text by code point)
-    and are shown in the standard text form of that type.
+    NULL counts, minima and maxima come from one ungrouped aggregate.  Distinct
+    counts come from a long form of (column position, value text) pairs: the
+    pairs are deduplicated before the shuffle and counted per position, which
+    costs two shuffles however many columns the table has (distinct aggregates
+    side by side would copy every row once per column instead).  Minimum and
+    maximum compare values by their own type (text by code point) and are
+    shown in the standard text form of that type.
     """
     fields = df.schema.fields
     aggs = []
     for i, f in enumerate(fields):
         c = F.col(f"`{f.name}`")
-        aggs += [F.count_if(c.isNull()).alias(f"n{i}"), F.count_distinct(c).alias(f"d{i}")]
+        aggs.append(F.count_if(c.isNull()).alias(f"n{i}"))
         if _comparable(f):
             probe = c.cast("int") if isinstance(f.dataType, BooleanType) else c
             lo, hi = F.min(probe), F.max(probe)
@@ -40,13 +44,26 @@ def data_dictionary(df: DataFrame) -> DataFrame:
             F.lit(f.name).alias("column_name"),
             F.lit(f.dataType.simpleString()).alias("data_type"),
             F.col(f"n{i}").cast("bigint").alias("null_count"),
-            F.col(f"d{i}").cast("bigint").alias("distinct_count"),
             F.col(f"lo{i}").alias("min_value"),
             F.col(f"hi{i}").alias("max_value"),
         )
         for i, f in enumerate(fields)
     ]
-    return stats.select(F.inline(F.array(*entries)))
+    described = stats.select(F.inline(F.array(*entries)))
+
+    def text(f) -> Column:
+        c = F.col(f"`{f.name}`")
+        return c.cast("string") if _comparable(f) else F.to_json(c)
+
+    pairs = df.select(
+        F.inline(F.array(*[F.struct(F.lit(i + 1).alias("position"), text(f).alias("v")) for i, f in enumerate(fields)]))
+    ).filter(F.col("v").isNotNull())
+    distinct = pairs.distinct().groupBy("position").agg(F.count(F.lit(1)).cast("bigint").alias("distinct_count"))
+    return described.join(F.broadcast(distinct), "position", "left").select(
+        "position", "column_name", "data_type", "null_count",
+        F.coalesce("distinct_count", F.lit(0).cast("bigint")).alias("distinct_count"),
+        "min_value", "max_value",
+    )
 
 
 def table_summary(df: DataFrame, date_col: str, measures: Sequence[str], dimensions: Sequence[str],

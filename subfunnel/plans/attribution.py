@@ -196,19 +196,68 @@ def attribute_exact(session_rows: DataFrame, purchase_rows: DataFrame, ranking:
 WILDCARD_EXPRESSION_LIMIT = 200
 
 
+def _token_code(code: Column, sep: str) -> Column:
+    """True for codes whose every LIKE match in a wrapped list is one whole token.
+
+    Such a code has no ``%``, no escape character, no character of the
+    separator, and no run of wildcards as long as the separator (the only way a
+    fixed-length pattern could cover a separator).
+    """
+    cond = ~code.contains("%") & ~code.contains("\\") & ~code.contains("_" * len(sep))
+    for ch in set(sep):
+        cond = cond & ~code.contains(ch)
+    return cond
+
+
+def _plain_list_row(sep: str) -> Column:
+    """True when no list holds a separator character outside a whole separator."""
+    cond = None
+    for _, column in C.FUNNEL_LISTS:
+        rest = F.replace(F.coalesce(F.col(column), F.lit("")), F.lit(sep), F.lit(""))
+        term = None
+        for ch in set(sep):
+            t = ~rest.contains(ch)
+            term = t if term is None else term & t
+        cond = term if cond is None else cond & term
+    return cond
+
+
 def _like_best(session_rows: DataFrame, ranking: DataFrame, sep: str) -> DataFrame:
     """Best-ranked code per session-day under pattern matching of the wrapped lists.
 
-    Codes without ``_`` or ``%`` match exactly the whole tokens, so they use the
-    token join.  Codes holding wildcards are tested with LIKE against each list.
+    A ranked code ``c`` is found in list ``L`` when ``sep + L + sep`` matches
+    ``'%' + sep + c + sep + '%'``.  For a code that can only match whole tokens
+    (see :func:`_token_code`) on a list whose separators are the only
+    separator characters, that is: some token has the code's length and
+    matches it, ``_`` standing for any one character.  Those pairs come from an
+    equi-join of tokens and codes on (length, literal prefix before the first
+    wildcard), checked with LIKE.  Every other code, and every other list, is
+    tested with LIKE against the wrapped lists directly.
     """
-    plain = ranking.filter(~(F.col("code").contains("_") | F.col("code").contains("%")))
-    wild = ranking.filter(F.col("code").contains("_") | F.col("code").contains("%")).select("code", "rank")
-    exact = ranked_touchpoints(touchpoints(session_rows, sep), plain).groupBy(*SESSION_KEY).agg(
-        F.min(F.struct("rank", "code")).alias("best")
+    lists = session_rows.select(*SESSION_KEY, *[c for _, c in C.FUNNEL_LISTS]).distinct()
+    plain_rows = lists.filter(_plain_list_row(sep))
+    odd_rows = lists.filter(~_plain_list_row(sep))
+    codes = ranking.select("code", "rank")
+    token_codes = codes.filter(_token_code(F.col("code"), sep)).withColumn(
+        "prefix_len", F.when(F.locate("_", F.col("code")) == 0, F.length("code")).otherwise(F.locate("_", F.col("code")) - 1)
+    )
+    scan_codes = codes.filter(~_token_code(F.col("code"), sep))
+
+    # Prefix lengths in use are bounded by the code lengths; tokens are keyed once per length in use.
+    prefix_lens = sorted({r[0] for r in token_codes.select("prefix_len").distinct().collect()})
+    points = touchpoints(plain_rows, sep).select(*SESSION_KEY, F.col("code").alias("token")).distinct()
+    keyed = points.select(
+        *SESSION_KEY, "token",
+        F.explode(F.array(*[F.lit(n) for n in prefix_lens]) if prefix_lens else F.array().cast("array<int>")).alias("prefix_len"),
+    ).withColumn("prefix", F.substring("token", 1, F.col("prefix_len"))).withColumn("len", F.length("token"))
+    tc = checked_broadcast(
+        token_codes.select("code", "rank", "prefix_len", F.substring("code", 1, F.col("prefix_len")).alias("prefix"),
+                           F.length("code").alias("len"))
+    )
+    token_hits = keyed.join(tc, ["len", "prefix_len", "prefix"]).filter(F.like(F.col("token"), F.col("code"))).select(
+        *SESSION_KEY, F.struct("rank", "code").alias("best")
     )
 
-    lists = session_rows.select(*SESSION_KEY, *[c for _, c in C.FUNNEL_LISTS]).distinct()
     wrapped = [C.wrapped(c, sep) for _, c in C.FUNNEL_LISTS]
 
     def found(pattern: Column) -> Column:
@@ -218,23 +267,27 @@ def _like_best(session_rows: DataFrame, ranking: DataFrame, sep: str) -> DataFra
             cond = term if cond is None else cond | term
         return cond
 
-    if is_small(wild, WILDCARD_EXPRESSION_LIMIT):
-        # The bound was just checked, so the wildcard codes fit in one expression.
-        pairs = sorted((r["rank"], r["code"]) for r in wild.collect())
-        expr = None
-        for rank, code in pairs:
-            value = F.struct(F.lit(rank).alias("rank"), F.lit(code).alias("code"))
-            pattern = F.lit(f"%{sep}{code}{sep}%")
-            expr = F.when(found(pattern), value) if expr is None else expr.when(found(pattern), value)
-        wild_best = lists.select(*SESSION_KEY, (expr if expr is not None else F.lit(None).cast("struct<rank:int,code:string>")).alias("best"))
-    else:
-        wk = checked_broadcast(wild, BROADCAST_ROW_LIMIT).alias("w")
+    def scanned(rows: DataFrame, cands: DataFrame) -> DataFrame:
+        if is_small(cands, WILDCARD_EXPRESSION_LIMIT):
+            # The bound was just checked, so these codes fit in one expression of literal patterns.
+            pairs = sorted((r["rank"], r["code"]) for r in cands.collect())
+            if not pairs:
+                return rows.select(*SESSION_KEY, F.lit(None).cast("struct<rank:int,code:string>").alias("best"))
+            expr = None
+            for rank, code in pairs:
+                value = F.struct(F.lit(rank).alias("rank"), F.lit(code).alias("code"))
+                hit = found(F.lit(f"%{sep}{code}{sep}%"))
+                expr = F.when(hit, value) if expr is None else expr.when(hit, value)
+            return rows.select(*SESSION_KEY, expr.alias("best"))
+        ck = checked_broadcast(cands, BROADCAST_ROW_LIMIT).alias("w")
         pattern = F.concat(F.lit(f"%{sep}"), F.col("w.code"), F.lit(f"{sep}%"))
-        wild_best = lists.join(wk, found(pattern), "inner").select(
+        return rows.join(ck, found(pattern), "inner").select(
             *SESSION_KEY, F.struct(F.col("w.rank").alias("rank"), F.col("w.code").alias("code")).alias("best")
         )
+
+    found_rows = token_hits.unionByName(scanned(plain_rows, scan_codes)).unionByName(scanned(odd_rows, codes))
     return (
-        exact.unionByName(wild_best)
+        found_rows.filter(F.col("best").isNotNull())
         .groupBy(*SESSION_KEY)
         .agg(F.min("best").alias("best"))
         .select(*SESSION_KEY, F.col("best.code").alias("ranked_code"))
@@ -250,9 +303,12 @@ def attribute_like(
     best = _like_best(session_rows, ranking, sep)
     lists = session_rows.select(*SESSION_KEY, *[c for _, c in C.FUNNEL_LISTS]).distinct()
     pattern = F.concat(F.lit("%"), F.col("ranked_code"), F.lit("%"))
+    literal = ~(F.col("ranked_code").contains("_") | F.col("ranked_code").contains("%") | F.col("ranked_code").contains("\\"))
     stage_order = None
     for i, (_, column) in enumerate(C.FUNNEL_LISTS):
-        hit = F.like(C.wrapped(column, sep), pattern)
+        w = C.wrapped(column, sep)
+        # Without wildcards LIKE '%c%' is a substring test, which needs no pattern per row.
+        hit = F.when(literal, w.contains(F.col("ranked_code"))).otherwise(F.like(w, pattern))
         stage_order = F.when(hit, F.lit(i + 1)) if stage_order is None else stage_order.when(hit, F.lit(i + 1))
     names = F.create_map(*[x for i, (name, _) in enumerate(C.FUNNEL_LISTS) for x in (F.lit(i + 1), F.lit(name))])
     staged = (
@@ -404,5 +460,6 @@ def refresh_site_performance(
     fresh = site_performance(sessions, purchases, ranking, groups, lo, as_of)
     staged = workspace.materialise(fresh, staging)
     sinks.replace_date_range(staged, target, "activity_date", lo, as_of)
-    sinks.table_stats(spark, target)
+    window = [lo + dt.timedelta(days=i) for i in range(lookback + 1)]
+    sinks.table_stats(spark, target, "activity_date", window)
     return spark.table(target).select(*PERFORMANCE_COLUMNS)

@@ -32,16 +32,22 @@ def replace_table(
     ``cluster_by`` hash-distributes rows before writing and ``sort_by`` orders
     them inside each file, so readers filtering on those columns skip row groups.
     """
+    spark = df.sparkSession
     out = df
     if cluster_by:
         out = out.repartition(*cluster_by)
     if sort_by:
         out = out.sortWithinPartitions(*sort_by)
-    writer = out.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(table)
-    return df.sparkSession.table(table)
+    if not partition_by:
+        out.write.mode("overwrite").saveAsTable(table)
+        return spark.table(table)
+    # A partitioned table is declared empty first and then filled: the insert
+    # registers exactly the partitions it writes, whereas creating the table
+    # from the query would rescan every partition to recover them.
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    df.limit(0).write.partitionBy(*partition_by).saveAsTable(table)
+    out.select(*spark.table(table).columns).write.insertInto(table)
+    return spark.table(table)
 
 
 def append_rows(df: DataFrame, table: str) -> DataFrame:
@@ -111,10 +117,23 @@ def replace_date_range(
         return spark.table(table)
     drop_partitions(spark, table, column, days)
     cols = spark.table(table).columns
-    in_range.select(*cols).write.insertInto(table)
+    # One task per date writes that date's files, so each partition gets few files.
+    in_range.repartition(column).select(*cols).write.insertInto(table)
     return spark.table(table)
 
 
-def table_stats(spark: SparkSession, table: str) -> None:
-    """Refresh the optimizer statistics of the written table."""
-    spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS")
+def table_stats(spark: SparkSession, table: str, column: str | None = None, values: Sequence = ()) -> None:
+    """Refresh the optimizer statistics of the written table.
+
+    With ``column`` and ``values``, only the named partitions are scanned and the
+    table-level size is refreshed from file sizes, so a daily refresh does not
+    rescan the whole history.
+    """
+    if column is None:
+        spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS")
+        return
+    present = {r[0] for r in spark.table(table).select(column).distinct().filter(F.col(column).isin(list(values))).collect()}
+    for v in values:
+        if v in present:
+            spark.sql(f"ANALYZE TABLE {table} PARTITION (`{column}` = {_partition_literal(v)}) COMPUTE STATISTICS")
+    spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS NOSCAN")
