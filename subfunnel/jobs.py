@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from subfunnel import workspace
 from subfunnel.functions import columns
 from subfunnel.operators import drift, profile, quality
-from subfunnel.plans import attribution, enrichment, mix, renewals, runlog, validation, web_reports, winback
+from subfunnel.plans import (
+    attribution, enrichment, mix, renewal_facts, renewal_run, renewals, runlog, validation, web_reports, winback,
+)
 from subfunnel.sources import loads, schemas, sinks
 from subfunnel.sources.tables import Tables, read_declared
 
@@ -28,6 +30,10 @@ WEB_LO = dt.date(2025, 1, 1)
 WEB_HI = dt.date(2026, 6, 30)
 # Wall-clock time of a run, in UTC; the business date is the day before, in the reporting zone.
 RUN_NOW = dt.datetime(2026, 9, 1, 12, 0, 0)
+# The reseller account left out of migration status, and the current-state
+# source type whose flags are reported.
+EXCLUDED_CUSTOMER = 2999999917
+CURRENT_SOURCE = "Organic"
 
 
 def winback_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -230,6 +236,50 @@ def fixed_mix_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mix.fixed_mix_rate(_fixed_mix(spark, Tables(spark, tables_dir).subscriptions))
 
 
+def _renewal_lookups(t: Tables) -> renewal_facts.Lookups:
+    return renewal_facts.lookups(
+        t.products, t.country_map, t.customer_history, t.customer_current, t.migrations,
+        EXCLUDED_CUSTOMER, CURRENT_SOURCE,
+    )
+
+
+def _renewal_facts(spark: SparkSession, t: Tables) -> DataFrame:
+    stacked = renewal_facts.stacked_facts(t.subscriptions, _renewal_lookups(t), BILLING_START, BILLING_AS_OF)
+    return renewal_facts.renewal_facts(stacked, _calendar(spark, t.subscriptions))
+
+
+def renewal_facts_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the 59-column renewal facts table, clustered and sorted by bill date."""
+    t = Tables(spark, tables_dir)
+    db = workspace.new_database(spark)
+    return sinks.replace_table(
+        _renewal_facts(spark, t), f"{db}.renewal_facts", cluster_by=["bill_date"], sort_by=["bill_date", "basis"]
+    )
+
+
+def renewal_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The labelled renewal summary over the renewal facts."""
+    t = Tables(spark, tables_dir)
+    return renewal_facts.renewal_summary(_renewal_facts(spark, t))
+
+
+def renewal_inputs(t: Tables) -> renewal_run.RenewalInputs:
+    return renewal_run.RenewalInputs(
+        t.subscriptions, t.products, t.country_map, t.customer_history, t.customer_current, t.migrations, t.run_log
+    )
+
+
+RENEWAL_PARAMS = renewal_run.RenewalParams(
+    BILLING_START, BILLING_AS_OF, BASELINE_LO, BASELINE_HI, RUN_NOW, EXCLUDED_CUSTOMER, CURRENT_SOURCE
+)
+
+
+def renewal_analytics_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the whole renewal job in a fresh database; returns its step ledger."""
+    db = workspace.new_database(spark)
+    return renewal_run.run_renewal_analytics(spark, renewal_inputs(Tables(spark, tables_dir)), RENEWAL_PARAMS, db)
+
+
 # ---------------------------------------------------------------------------
 # Data-quality checks, with the parameters each check is run with by default
 
@@ -401,10 +451,6 @@ def table_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Enrichment, labels and keys
 
-# The reseller account left out of migration status, and the current-state
-# source type whose flags are reported.
-EXCLUDED_CUSTOMER = 2999999917
-CURRENT_SOURCE = "Organic"
 
 
 def product_geo_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -71,27 +71,34 @@ def side_dimensions(side: str, ignore_type: str | None = None) -> list[Column]:
     ]
 
 
-def _base(rows: DataFrame, date_col: str, dims: Sequence[Column], measures: dict[str, Column]) -> DataFrame:
+def _base(
+    rows: DataFrame, date_col: str, dims: Sequence[Column], measures: dict[str, Column],
+    names: Sequence[str] = DIMENSIONS,
+) -> DataFrame:
     grouped = rows.groupBy(F.col(date_col), *dims).agg(
         *[F.sum(expr).cast(_measure_type(name)).alias(name) for name, expr in measures.items()]
     )
-    return grouped.select(date_col, *DIMENSIONS, *measures.keys())
+    return grouped.select(date_col, *names, *measures.keys())
 
 
 def _between(c: str, start: dt.date, as_of: dt.date) -> Column:
     return F.col(c).between(F.lit(start), F.lit(as_of))
 
 
-def cohort_base(subs: DataFrame, start: dt.date, as_of: dt.date) -> DataFrame:
-    """Expiring lines by paid-through date, with renewal measures of lines renewed as Renewal."""
-    rows = subs.filter(_between("paid_through_date", start, as_of) & F.col("prior_exclude_reason").isNull())
+def cohort_filter(start: dt.date, as_of: dt.date) -> Column:
+    """Kept expiring lines paid through a date of ``[start, as_of]``."""
+    return _between("paid_through_date", start, as_of) & F.col("prior_exclude_reason").isNull()
+
+
+def cohort_measures() -> dict[str, Column]:
+    """Per-line cohort measures: renewal amounts count only lines renewed as Renewal."""
     renewed = F.col("renewal_purchase_kind") == "Renewal"
     on_time = renewed & (F.col("on_time") == F.lit(True))
 
     def when(cond: Column, c: str) -> Column:
         return F.when(cond, F.col(c)).otherwise(F.lit(0))
 
-    measures = {
+    return {
         "expiry_qty": F.col("expiry_qty"),
         "renewal_qty": when(renewed, "renewal_qty"),
         "ontime_renewal_qty": when(on_time, "renewal_qty"),
@@ -103,79 +110,98 @@ def cohort_base(subs: DataFrame, start: dt.date, as_of: dt.date) -> DataFrame:
         "renewal_list_price": when(renewed, "renewal_list_price"),
         "renewal_revenue_cc": when(renewed, "renewal_revenue_cc"),
     }
-    return _base(rows, "paid_through_date", side_dimensions("prior"), measures)
 
 
-def cash_expiry_base(subs: DataFrame, start: dt.date, as_of: dt.date) -> DataFrame:
-    """Expiring lines by billing due date: trial conversions count their original quantity,
-    non-payable lines of one product line count 0 (an unknown payable flag counts in full)."""
-    rows = subs.filter(_between("billing_due_date", start, as_of) & F.col("prior_exclude_reason").isNull())
+def cash_expiry_filter(start: dt.date, as_of: dt.date) -> Column:
+    """Kept expiring lines billed (due) on a date of ``[start, as_of]``."""
+    return _between("billing_due_date", start, as_of) & F.col("prior_exclude_reason").isNull()
+
+
+def cash_expiry_measures() -> dict[str, Column]:
+    """Trial conversions count their original quantity; non-payable lines of one
+    product line count 0 (an unknown payable flag counts in full)."""
     expiry = (
         F.when(F.col("bill_type") == "Trial Conversion", F.col("original_expiry_qty"))
         .when((F.col("prior_line") == NON_PAYABLE_LINE) & (F.col("prior_payable") == F.lit(False)), F.lit(0))
         .otherwise(F.col("expiry_qty"))
     )
-    measures = {"expiry_qty": expiry, "potential_receipt": F.col("expected_receipt")}
-    return _base(rows, "billing_due_date", side_dimensions("prior"), measures)
+    return {"expiry_qty": expiry, "potential_receipt": F.col("expected_receipt")}
 
 
-def receipt_base(subs: DataFrame, start: dt.date, as_of: dt.date) -> DataFrame:
-    """Renewal bills with revenue by renewal date, described by their own (renewal-side) attributes."""
-    rows = subs.filter(
+def receipt_filter(start: dt.date, as_of: dt.date) -> Column:
+    """Kept renewal bills with non-zero revenue, renewed on a date of ``[start, as_of]``."""
+    return (
         _between("renewal_date", start, as_of)
         & F.col("renewal_exclude_reason").isNull()
         & F.col("renewal_revenue").isNotNull()
         & (F.col("renewal_revenue") != 0)
     )
-    measures = {m: F.col(m) for m in RECEIPT_MEASURES}
-    measures["renewal_revenue"] = F.col("renewal_revenue")
-    return _base(rows, "renewal_date", side_dimensions("renewal", UNEVALUATED_TYPE), measures)
+
+
+def receipt_measures() -> dict[str, Column]:
+    return {m: F.col(m) for m in RECEIPT_MEASURES}
+
+
+def cohort_base(subs: DataFrame, start: dt.date, as_of: dt.date) -> DataFrame:
+    """Expiring lines by paid-through date, with renewal measures of lines renewed as Renewal."""
+    rows = subs.filter(cohort_filter(start, as_of))
+    return _base(rows, "paid_through_date", side_dimensions("prior"), cohort_measures())
+
+
+def cash_expiry_base(subs: DataFrame, start: dt.date, as_of: dt.date) -> DataFrame:
+    """Expiring lines by billing due date, on the cash basis."""
+    rows = subs.filter(cash_expiry_filter(start, as_of))
+    return _base(rows, "billing_due_date", side_dimensions("prior"), cash_expiry_measures())
+
+
+def receipt_base(subs: DataFrame, start: dt.date, as_of: dt.date) -> DataFrame:
+    """Renewal bills with revenue by renewal date, described by their own (renewal-side) attributes."""
+    rows = subs.filter(receipt_filter(start, as_of))
+    return _base(rows, "renewal_date", side_dimensions("renewal", UNEVALUATED_TYPE), receipt_measures())
 
 
 def _zero(name: str) -> Column:
     return F.lit(0).cast(_measure_type(name)).alias(name)
 
 
-def cash_basis(expiries: DataFrame, receipts: DataFrame) -> DataFrame:
+def cash_basis(expiries: DataFrame, receipts: DataFrame, dims: Sequence[str] = DIMENSIONS) -> DataFrame:
     """Full outer alignment of expiries and renewals on date and dimensions.
 
     Keys match by plain equality, so a row with a NULL key never matches and
     both sides appear unmatched; keys then take the expiry side's value, else
     the renewal side's, and rows are regrouped.  A measure whose side is missing
     from every merged row stays NULL.
+
+    Each base holds one row per key (NULLs grouping together), so the join
+    pairs at most one row per side and the regrouping merges exactly the
+    unmatched NULL-key pairs the join left apart.  The result is therefore that
+    of stacking both bases and summing per key, which is how it is computed:
+    one aggregation shuffle instead of a join shuffle followed by another.
     """
-    e = expiries.withColumnRenamed("billing_due_date", "bill_date").alias("e")
-    r = receipts.withColumnRenamed("renewal_date", "bill_date").alias("r")
-    cond = [F.col(f"e.{k}") == F.col(f"r.{k}") for k in BASIS_KEY]
-    joined = e.join(r, cond, "full").select(
-        *[F.coalesce(F.col(f"e.{k}"), F.col(f"r.{k}")).alias(k) for k in BASIS_KEY],
-        F.col("e.expiry_qty"), F.col("e.potential_receipt"),
-        *[F.col(f"r.{m}") for m in RECEIPT_MEASURES],
-    )
-    return _regroup_cash(joined)
+    return cash_basis_union(expiries, receipts, dims)
 
 
-def cash_basis_union(expiries: DataFrame, receipts: DataFrame) -> DataFrame:
+def cash_basis_union(expiries: DataFrame, receipts: DataFrame, dims: Sequence[str] = DIMENSIONS) -> DataFrame:
     """Null-safe alignment: stack both bases and sum per key, NULL keys merging."""
     e = expiries.withColumnRenamed("billing_due_date", "bill_date")
     r = receipts.withColumnRenamed("renewal_date", "bill_date")
     stacked = e.unionByName(r, allowMissingColumns=True)
-    return _regroup_cash(stacked)
+    return _regroup_cash(stacked, dims)
 
 
-def _regroup_cash(rows: DataFrame) -> DataFrame:
+def _regroup_cash(rows: DataFrame, dims: Sequence[str] = DIMENSIONS) -> DataFrame:
     summed = ["expiry_qty", "potential_receipt"] + RECEIPT_MEASURES
-    grouped = rows.groupBy(*BASIS_KEY).agg(*[F.sum(m).cast(_measure_type(m)).alias(m) for m in summed])
+    grouped = rows.groupBy("bill_date", *dims).agg(*[F.sum(m).cast(_measure_type(m)).alias(m) for m in summed])
     measures = [F.col(m) if m in summed else _zero(m) for m in CASH_MEASURES]
-    return grouped.select("bill_date", F.lit(CASH_BASIS).alias("basis"), *DIMENSIONS, *measures)
+    return grouped.select("bill_date", F.lit(CASH_BASIS).alias("basis"), *dims, *measures)
 
 
-def cohort_basis(base: DataFrame) -> DataFrame:
+def cohort_basis(base: DataFrame, dims: Sequence[str] = DIMENSIONS) -> DataFrame:
     """The cohort base on the shared reporting key; missing amounts add 0."""
-    grouped = base.withColumnRenamed("paid_through_date", "bill_date").groupBy(*BASIS_KEY).agg(
+    grouped = base.withColumnRenamed("paid_through_date", "bill_date").groupBy("bill_date", *dims).agg(
         *[F.coalesce(F.sum(m), F.lit(0)).cast(_measure_type(m)).alias(m) for m in COHORT_MEASURES]
     )
-    return grouped.select("bill_date", F.lit(COHORT_BASIS).alias("basis"), *DIMENSIONS, *COHORT_MEASURES)
+    return grouped.select("bill_date", F.lit(COHORT_BASIS).alias("basis"), *dims, *COHORT_MEASURES)
 
 
 def stacked_bases(subs: DataFrame, start: dt.date, as_of: dt.date, null_safe: bool = False) -> DataFrame:

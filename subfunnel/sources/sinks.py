@@ -50,6 +50,17 @@ def replace_table(
     return spark.table(table)
 
 
+def conform_schema(df: DataFrame, schema: Sequence[tuple[str, str]]) -> DataFrame:
+    """``df`` reduced to the declared ``(name, type)`` columns, in order, each cast to its type.
+
+    A declared column that ``df`` lacks is an error rather than a silent NULL.
+    """
+    missing = [n for n, _ in schema if n not in df.columns]
+    if missing:
+        raise ValueError(f"columns missing for the declared schema: {missing}")
+    return df.select(*[F.col(n).cast(t).alias(n) for n, t in schema])
+
+
 def append_rows(df: DataFrame, table: str) -> DataFrame:
     """Append ``df`` to ``table`` by column name, creating the table on first use."""
     spark = df.sparkSession
