@@ -20,7 +20,9 @@ from subfunnel.plans import (
     attribution, enrichment, mix, renewal_facts, renewal_run, renewals, runlog, validation, web_reports, winback,
 )
 from subfunnel.sources import loads, schemas, sinks
-from subfunnel.sources.tables import Tables, read_declared
+from subfunnel.sources.tables import Tables, read_declared, stream_table
+from subfunnel.streaming import ingest
+from subfunnel.streaming.site_performance import SitePerformanceStream
 
 # Default reporting parameters.  Bill lines run from 2023; the run date is the
 # first day after the latest business dates, so the windows cover all data.
@@ -586,3 +588,30 @@ def step_count_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = renewals.cohort_base(clean, BILLING_START, BILLING_AS_OF)
     steps = [("raw", subs), ("clean", clean), ("cohort_base", base), ("cohort_basis", renewals.cohort_basis(base))]
     return drift.step_count_drift(steps)
+
+
+# ---------------------------------------------------------------------------
+# Streams
+
+
+def subscriptions_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the bill-line feed as a stream into a fresh clean table; returns the clean rows."""
+    db = workspace.new_database(spark)
+    clean = f"{db}.subscriptions_clean"
+    query = ingest.start_ingest(
+        stream_table(spark, tables_dir, "subscriptions"), clean, f"{db}.subscriptions_quarantine",
+        workspace.stream_checkpoint(spark, db, "subscriptions_ingest"), loads.LINE_KEY,
+        F.col("paid_through_date").isNull(), loads.MONTH_COLUMN, F.trunc("paid_through_date", "month"),
+    )
+    query.awaitTermination()
+    return sinks.fresh_table(spark, clean).select(*schemas.SUBSCRIPTION_REPORT_COLUMNS)
+
+
+def site_performance_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Maintain site performance from the session and purchase feeds read as streams."""
+    t = Tables(spark, tables_dir)
+    db = workspace.new_database(spark)
+    job = SitePerformanceStream(spark, db, t.code_ranking, t.code_groups, WEB_LO, WEB_HI)
+    for query in job.start(stream_table(spark, tables_dir, "sessions"), stream_table(spark, tables_dir, "purchases")):
+        query.awaitTermination()
+    return job.published()

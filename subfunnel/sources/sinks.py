@@ -20,6 +20,18 @@ def table_exists(spark: SparkSession, table: str) -> bool:
     return spark.catalog.tableExists(table)
 
 
+def fresh_table(spark: SparkSession, table: str) -> DataFrame:
+    """Scan ``table`` after dropping the session's cached file listing of it.
+
+    Needed wherever another session may have written the table since this one
+    last listed it -- the micro-batches of a stream run in a session of their
+    own -- because a cached listing would miss files added to partitions it
+    already knew.
+    """
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
 def replace_table(
     df: DataFrame,
     table: str,

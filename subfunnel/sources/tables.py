@@ -39,6 +39,21 @@ def read_declared(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return df
 
 
+def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read the table ``name`` as a stream of its files, with its declared schema.
+
+    The path is given as a glob that matches exactly the table's name, because
+    the file stream source lists a folder of files but refuses a single-file
+    path; the glob covers both layouts.  New files landing in a table folder
+    are picked up by later micro-batches.
+    """
+    path = table_path(tables_dir, name)
+    reader = spark.readStream.schema(schemas.struct_type(schemas.INPUTS[name]))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
+
+
 class Tables:
     """Lazy access to the input tables of one folder, by attribute name."""
 

@@ -49,3 +49,8 @@ def materialise(df: DataFrame, table: str) -> DataFrame:
     """
     df.write.mode("overwrite").saveAsTable(table)
     return df.sparkSession.table(table)
+
+
+def stream_checkpoint(spark: SparkSession, db: str, name: str) -> str:
+    """Checkpoint folder of the stream ``name`` of database ``db``, on the shared folder."""
+    return f"{shared_dir(spark)}/streams/{db}/{name}"
