@@ -129,6 +129,16 @@ def traffic_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     return web_reports.traffic_breakdown(_performance(Tables(spark, tables_dir)))
 
 
+def traffic_by_device(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions, revenue, revenue share and distinct attributed codes by device."""
+    return web_reports.traffic_breakdown(_performance(Tables(spark, tables_dir)), "device")
+
+
+def codes_by_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct winning codes, sessions, purchase sessions and revenue by the stage the code was seen at."""
+    return web_reports.codes_by_stage(_performance(Tables(spark, tables_dir)))
+
+
 def conversion_by_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return web_reports.conversion_by_plan(_performance(Tables(spark, tables_dir)))
 
@@ -265,6 +275,12 @@ def renewal_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return renewal_facts.renewal_summary(_renewal_facts(spark, t))
 
 
+def renewal_rates_by_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Renewal rates by basis, year and the customer's paid-product band, from the renewal summary."""
+    t = Tables(spark, tables_dir)
+    return renewals.renewal_rates(renewal_facts.renewal_summary(_renewal_facts(spark, t)), "category_band")
+
+
 def renewal_inputs(t: Tables) -> renewal_run.RenewalInputs:
     return renewal_run.RenewalInputs(
         t.subscriptions, t.products, t.country_map, t.customer_history, t.customer_current, t.migrations, t.run_log

@@ -212,9 +212,9 @@ def stacked_bases(subs: DataFrame, start: dt.date, as_of: dt.date, null_safe: bo
     return cohort.unionByName(cash)
 
 
-def renewal_rates(stacked: DataFrame) -> DataFrame:
-    """Renewal rate, on-time rate and receipt retention by basis, year and family."""
-    sums = stacked.groupBy("basis", F.year("bill_date").alias("year"), "family").agg(
+def renewal_rates(stacked: DataFrame, by: str = "family") -> DataFrame:
+    """Renewal rate, on-time rate and receipt retention by basis, year and one dimension (family by default)."""
+    sums = stacked.groupBy("basis", F.year("bill_date").alias("year"), by).agg(
         F.sum("expiry_qty").cast("bigint").alias("expiry_qty"),
         F.sum("renewal_qty").cast("bigint").alias("renewal_qty"),
         F.sum("ontime_renewal_qty").cast("bigint").alias("ontime_renewal_qty"),
@@ -226,7 +226,7 @@ def renewal_rates(stacked: DataFrame) -> DataFrame:
         return F.try_divide(F.col(a).cast("double"), F.col(b).cast("double"))
 
     return sums.select(
-        "basis", F.col("year").cast("int").alias("year"), "family", "expiry_qty", "renewal_qty",
+        "basis", F.col("year").cast("int").alias("year"), by, "expiry_qty", "renewal_qty",
         ratio("renewal_qty", "expiry_qty").alias("renewal_rate"),
         ratio("ontime_renewal_qty", "expiry_qty").alias("ontime_rate"),
         ratio("renewal_receipt", "potential_receipt").alias("receipt_retention"),

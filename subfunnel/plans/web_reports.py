@@ -48,9 +48,9 @@ def top_codes(perf: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
-def traffic_breakdown(perf: DataFrame) -> DataFrame:
-    """Sessions, revenue, revenue share and distinct attributed codes by channel."""
-    per_channel = perf.groupBy("channel").agg(
+def traffic_breakdown(perf: DataFrame, dim: str = "channel") -> DataFrame:
+    """Sessions, revenue, revenue share and distinct attributed codes by one traffic dimension."""
+    per_channel = perf.groupBy(dim).agg(
         F.sum("session_cnt").cast("bigint").alias("session_cnt"),
         _revenue().alias("revenue"),
         F.count_distinct(F.when(F.col("winning_code") != NOT_ATTRIBUTED, F.col("winning_code"))).alias(
@@ -59,10 +59,24 @@ def traffic_breakdown(perf: DataFrame) -> DataFrame:
     )
     total = perf.select(_revenue()).scalar()
     return per_channel.select(
-        "channel", "session_cnt", "revenue", _share("revenue", total).alias("revenue_share"), "distinct_codes"
+        dim, "session_cnt", "revenue", _share("revenue", total).alias("revenue_share"), "distinct_codes"
     )
 
 
+def codes_by_stage(perf: DataFrame) -> DataFrame:
+    """Per funnel stage of the winning code: distinct codes, sessions, purchase sessions and revenue.
+
+    Sessions are the once-per-session-day ``session_cnt`` sums, which add up
+    across rows, unlike the distinct-session counts of the published rows.
+    """
+    return perf.groupBy("stage").agg(
+        F.count_distinct(F.when(F.col("winning_code") != NOT_ATTRIBUTED, F.col("winning_code"))).alias("distinct_codes"),
+        F.sum("session_cnt").cast("bigint").alias("session_cnt"),
+        F.sum("purchase_sessions").cast("bigint").alias("purchase_sessions"),
+        _revenue().alias("revenue"),
+    ).withColumn("conversion", safe_ratio("purchase_sessions", "session_cnt"))
+
+
 def conversion_by_plan(perf: DataFrame) -> DataFrame:
     """Conversion, units and revenue by channel, plan and payment class."""
     zero = F.lit(0).cast("bigint")

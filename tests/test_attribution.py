@@ -22,6 +22,8 @@ WEB = dict(lo=jobs.WEB_LO, hi=jobs.WEB_HI)
         "attribution_code_ranking",
         "top_codes",
         "traffic_breakdown",
+        "traffic_by_device",
+        "codes_by_stage",
         "conversion_by_plan",
         "daily_trend",
         "funnel_rates",
