@@ -15,8 +15,9 @@ Plan shape:
 * Lookups are reduced to one row per key before joining, so every bill line is
   counted once and the facts' totals agree with the narrow bases.  Fixed
   lookups (products, country map) are broadcast after a size check; customer
-  lookups grow with the customer base and are joined by shuffle, where adaptive
-  execution splits the partition of a reseller holding a large share of lines.
+  lookups grow with the customer base and are joined by shuffle, which adaptive
+  execution turns into a broadcast when their measured size is small, and
+  whose skewed partitions (a reseller holding a large share of lines) it splits.
 * Every base aggregates before the bases are aligned, so the alignment and the
   calendar join only move aggregated rows.
 """
@@ -147,15 +148,16 @@ def lookups(
         F.col("resource_id").alias("l_resource"), F.col("family").alias("l_family"),
         F.col("bill_id").alias("l_bill"), F.col("line_number").alias("l_line"),
     ).distinct().withColumn("l_migrated_line", F.lit(True))
-    return Lookups(prod, subregions, snapshots, customers, lines, excluded_customer)
+    # The fixed lookups are size-checked once here; the customer lookups are
+    # aggregates that grow with the business, so they are left to adaptive
+    # execution, which broadcasts them only when their measured size is small.
+    return Lookups(checked_broadcast(prod), checked_broadcast(subregions), snapshots, customers, lines,
+                   excluded_customer)
 
 
 def _joined(rows: DataFrame, side: str, lk: Lookups) -> DataFrame:
     """Bill lines with the lookups keyed by the side's product, country, customer and bill line."""
-    p = checked_broadcast(lk.products)
-    g = checked_broadcast(lk.subregions)
-    c = checked_broadcast(lk.customers)
-    m = checked_broadcast(lk.migrated_lines)
+    p, g, c, m = lk.products, lk.subregions, lk.customers, lk.migrated_lines
     return (
         rows.join(p, rows[f"{side}_product_id"] == p["l_product_id"], "left")
         .join(g, rows[f"{side}_country_code"] == g["l_country_code"], "left")

@@ -1,7 +1,7 @@
 """Site performance maintained from streams of sessions and purchases.
 
 Both feeds are read as streams.  Each micro-batch lands its raw rows in a
-landed table (partitioned by activity date) and then restates, in the
+landed table (partitioned by month of activity) and then restates, in the
 published table, every date the new rows can change:
 
 * the dates of new session rows;
@@ -35,7 +35,13 @@ from subfunnel import workspace
 from subfunnel.plans import attribution
 from subfunnel.sources import sinks
 
-PURCHASE_KEY = ["activity_date", "bill_id", "line_number"]
+# Landed rows are partitioned by month of activity; the published table by day.
+LANDED_PARTITION = "activity_month"
+PURCHASE_KEY = [LANDED_PARTITION, "activity_date", "bill_id", "line_number"]
+
+
+def _month():
+    return F.trunc(F.col("activity_date"), "month")
 
 
 class SitePerformanceStream:
@@ -69,13 +75,18 @@ class SitePerformanceStream:
         """Create the landed tables (empty) when they do not exist yet."""
         for table, schema in ((self.sessions, sessions_schema), (self.purchases, purchases_schema)):
             if not sinks.table_exists(self.spark, table):
-                self.spark.createDataFrame([], schema).write.partitionBy("activity_date").saveAsTable(table)
+                empty = self.spark.createDataFrame([], schema).withColumn(LANDED_PARTITION, _month())
+                empty.write.partitionBy(LANDED_PARTITION).saveAsTable(table)
 
     def _land(self, rows: DataFrame, table: str, key: list[str] | None) -> None:
-        new = rows
+        new = rows.withColumn(LANDED_PARTITION, _month())
         if key:
-            new = rows.dropDuplicates(key).join(sinks.fresh_table(self.spark, table).select(*key), key, "left_anti")
-        new.select(*self.spark.table(table).columns).write.insertInto(table)
+            new = new.dropDuplicates(key).join(sinks.fresh_table(self.spark, table).select(*key), key, "left_anti")
+        # One writer per month, so a batch adds one file to each month it touches.
+        new.repartition(LANDED_PARTITION).select(*self.spark.table(table).columns).write.insertInto(table)
+
+    def _landed(self, table: str) -> DataFrame:
+        return sinks.fresh_table(self.spark, table).drop(LANDED_PARTITION)
 
     def _dates(self, rows: DataFrame) -> list[dt.date]:
         """The distinct dates of ``rows`` inside the reporting window (at most one per day of it)."""
@@ -97,22 +108,33 @@ class SitePerformanceStream:
             try:
                 self._land(rows, self.purchases, PURCHASE_KEY)
                 touched = rows.select("session_id").filter(F.col("session_id").isNotNull()).distinct()
-                related = sinks.fresh_table(self.spark, self.purchases).join(touched, "session_id", "left_semi")
+                related = self._landed(self.purchases).join(touched, "session_id", "left_semi")
                 self.restate(self._dates(rows.select("activity_date").unionByName(related.select("activity_date"))))
             finally:
                 rows.unpersist()
 
     def restate(self, dates: list[dt.date]) -> None:
-        """Recompute site performance for ``dates`` from the landed tables and replace them in the target."""
+        """Recompute site performance for ``dates`` from the landed tables and replace them in the target.
+
+        The recomputation is staged first, so the target is touched only once
+        it exists; the dates' partitions are then dropped and the staged rows
+        appended.  A stop in between is repaired by the replay of the same
+        micro-batch, which restates the same dates again.
+        """
         if not dates:
             return
+        # Session rows only matter on their own date, so their scan is pruned to
+        # the months of the restated dates; purchases are read whole, because a
+        # session's purchase flag is taken over all of its dates.
+        months = sorted({d.replace(day=1) for d in dates})
+        sessions = sinks.fresh_table(self.spark, self.sessions).filter(F.col(LANDED_PARTITION).isin(months))
         fresh = attribution.site_performance(
-            sinks.fresh_table(self.spark, self.sessions), sinks.fresh_table(self.spark, self.purchases),
+            sessions.drop(LANDED_PARTITION), self._landed(self.purchases),
             self.ranking, self.groups, self.lo, self.hi, self.match,
         ).filter(F.col("activity_date").isin(dates))
         staged = workspace.materialise(fresh, f"{self.target}_staged")
         if not sinks.table_exists(self.spark, self.target):
-            staged.write.partitionBy("activity_date").saveAsTable(self.target)
+            staged.repartition("activity_date").write.partitionBy("activity_date").saveAsTable(self.target)
             return
         sinks.drop_partitions(self.spark, self.target, "activity_date", dates)
         cols = sinks.fresh_table(self.spark, self.target).columns
@@ -139,7 +161,7 @@ class SitePerformanceStream:
     def published(self) -> DataFrame:
         if not sinks.table_exists(self.spark, self.target):
             return self.spark.createDataFrame([], attribution.site_performance(
-                sinks.fresh_table(self.spark, self.sessions), sinks.fresh_table(self.spark, self.purchases),
+                self._landed(self.sessions), self._landed(self.purchases),
                 self.ranking, self.groups, self.lo, self.hi, self.match,
             ).schema)
         return sinks.fresh_table(self.spark, self.target).select(*attribution.PERFORMANCE_COLUMNS)
