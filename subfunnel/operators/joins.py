@@ -43,3 +43,40 @@ def join_lookup(df: DataFrame, lookup: DataFrame, left_key: str, right_key: str,
     """Left join to a lookup; a key with k lookup rows gives k rows, an unmatched one NULLs."""
     lk = checked_broadcast(lookup, max_rows)
     return df.join(lk, df[left_key] == lk[right_key], "left").drop(lk[right_key])
+
+
+def join_effective_dated(
+    df: DataFrame,
+    mapping: DataFrame,
+    key: str,
+    date_col: str,
+    mapping_key: str,
+    valid_from: str = "valid_from",
+    valid_to: str = "valid_to",
+    max_rows: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """Attach the mapping rows valid on each row's date; rows without one keep NULLs.
+
+    A mapping row applies when its key equals the row's key and
+    ``valid_from <= date <= valid_to``, a NULL bound being open.  The join is an
+    equi-join on the key with the date test as a residual, so only rows of the
+    same key are compared; the mapping is broadcast when its size is within the
+    bound.  Overlapping validity periods give one row per valid mapping row.
+    """
+    m = checked_broadcast(mapping, max_rows)
+    d = df[date_col]
+    cond = (
+        (df[key] == m[mapping_key])
+        & (m[valid_from].isNull() | (m[valid_from] <= d))
+        & (m[valid_to].isNull() | (d <= m[valid_to]))
+    )
+    return df.join(m, cond, "left")
+
+
+def count_unmapped(joined: DataFrame, key: str, mapped: str) -> DataFrame:
+    """Rows and distinct non-NULL keys that found no valid mapping (``mapped`` is NULL), in one row."""
+    missing = F.col(mapped).isNull()
+    return joined.agg(
+        F.count_if(missing).alias("unmapped_rows"),
+        F.count_distinct(F.when(missing, F.col(key))).alias("unmapped_keys"),
+    )

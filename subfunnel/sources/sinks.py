@@ -1,10 +1,9 @@
 """Publishing results as catalog tables.
 
 Targets are named catalog tables; Spark owns their files.  Replacing a date
-range is done the way the warehouse jobs did it, in steps that are each safe
-to repeat: the recomputation is staged first, then the range's partitions are
-dropped, then the staged rows are appended.  A rerun after a stop at any point
-converges to the same table.
+range is done in steps that are each safe to repeat: the recomputation is
+staged first, then the range's partitions are dropped, then the staged rows
+are appended.  A rerun after a stop at any point converges to the same table.
 """
 
 from __future__ import annotations
