@@ -51,6 +51,12 @@ def winback_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return winback.winback_rate(winback.winback_flags(t.subscriptions, BILLING_START, BILLING_AS_OF))
 
 
+def winback_rate_overall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cancellations, rebuys, rebuy rate and cancellations per customer over all families together."""
+    t = Tables(spark, tables_dir)
+    return winback.winback_rate(winback.winback_flags(t.subscriptions, BILLING_START, BILLING_AS_OF), by=())
+
+
 def winback_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return winback.winback_monthly_trend(winback.winback_flags(t.subscriptions, BILLING_START, BILLING_AS_OF))

@@ -15,6 +15,7 @@ band's worth of distinct purchase days.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -125,14 +126,14 @@ def winback_flags(
     )
 
 
-def winback_rate(flags: DataFrame) -> DataFrame:
-    """Cancellations, rebuys, rebuy rate and cancellations per customer by family."""
-    return flags.groupBy("family").agg(
+def winback_rate(flags: DataFrame, by: Sequence[str] = ("family",)) -> DataFrame:
+    """Cancellations, rebuys, rebuy rate and cancellations per customer by ``by`` (one row overall when empty)."""
+    return flags.groupBy(*by).agg(
         F.count(F.lit(1)).alias("cancellations"),
-        F.sum("rebuy_flag").cast("bigint").alias("rebuys"),
+        F.coalesce(F.sum("rebuy_flag"), F.lit(0)).cast("bigint").alias("rebuys"),
         F.count_distinct("customer_id").alias("customers"),
     ).select(
-        "family", "cancellations", "rebuys", "customers",
+        *by, "cancellations", "rebuys", "customers",
         F.try_divide(F.col("rebuys").cast("double"), F.col("cancellations").cast("double")).alias("rebuy_rate"),
         F.try_divide(F.col("cancellations").cast("double"), F.col("customers").cast("double")).alias(
             "cancellations_per_customer"

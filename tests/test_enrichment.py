@@ -16,7 +16,7 @@ PARAMS = dict(
     [
         "product_geo_enrichment", "subline_derivation", "customer_snapshot_flags", "customer_state_as_of",
         "segment_revenue", "dimension_key", "ticket_tag_extract", "dataset_freshness_log",
-        "run_log_expected_date_reset", "winback_rate", "winback_monthly_trend", "winback_loyalty",
+        "run_log_expected_date_reset", "winback_rate", "winback_rate_overall", "winback_monthly_trend", "winback_loyalty",
     ],
 )
 def test_jobs_match_sql(spark, sf001, name):
