@@ -634,6 +634,5 @@ def site_performance_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     db = workspace.new_database(spark)
     job = SitePerformanceStream(spark, db, t.code_ranking, t.code_groups, WEB_LO, WEB_HI)
-    for query in job.start(stream_table(spark, tables_dir, "sessions"), stream_table(spark, tables_dir, "purchases")):
-        query.awaitTermination()
+    job.catch_up(stream_table(spark, tables_dir, "sessions"), stream_table(spark, tables_dir, "purchases"))
     return job.published()

@@ -114,6 +114,17 @@ def _partition_literal(value) -> str:
     return str(value)
 
 
+def partition_dates(spark: SparkSession, table: str, column: str) -> set[dt.date]:
+    """The dates of the table's ``column`` partitions, read from the catalog's partition list."""
+    out = set()
+    for row in spark.sql(f"SHOW PARTITIONS {table}").collect():
+        for part in row[0].split("/"):
+            name, _, value = part.partition("=")
+            if name == column and value != "__HIVE_DEFAULT_PARTITION__":
+                out.add(dt.date.fromisoformat(value))
+    return out
+
+
 def drop_partitions(spark: SparkSession, table: str, column: str, values: Sequence) -> None:
     """Drop the partitions of ``table`` whose ``column`` equals one of ``values``."""
     if not values:

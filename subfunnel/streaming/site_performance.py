@@ -116,10 +116,11 @@ class SitePerformanceStream:
     def restate(self, dates: list[dt.date]) -> None:
         """Recompute site performance for ``dates`` from the landed tables and replace them in the target.
 
-        The recomputation is staged first, so the target is touched only once
-        it exists; the dates' partitions are then dropped and the staged rows
-        appended.  A stop in between is repaired by the replay of the same
-        micro-batch, which restates the same dates again.
+        When the target already holds some of the dates, the recomputation is
+        staged first, so the target is touched only once it exists; those
+        dates' partitions are then dropped and the staged rows appended.  A
+        stop in between is repaired by the replay of the same micro-batch,
+        which restates the same dates again.
         """
         if not dates:
             return
@@ -132,31 +133,45 @@ class SitePerformanceStream:
             sessions.drop(LANDED_PARTITION), self._landed(self.purchases),
             self.ranking, self.groups, self.lo, self.hi, self.match,
         ).filter(F.col("activity_date").isin(dates))
-        staged = workspace.materialise(fresh, f"{self.target}_staged")
         if not sinks.table_exists(self.spark, self.target):
-            staged.repartition("activity_date").write.partitionBy("activity_date").saveAsTable(self.target)
+            fresh.repartition("activity_date").write.partitionBy("activity_date").saveAsTable(self.target)
             return
-        sinks.drop_partitions(self.spark, self.target, "activity_date", dates)
         cols = sinks.fresh_table(self.spark, self.target).columns
+        held = sorted(sinks.partition_dates(self.spark, self.target, "activity_date") & set(dates))
+        if not held:
+            # Nothing published for these dates yet: a failed write commits nothing, so no staging is needed.
+            fresh.repartition("activity_date").select(*cols).write.insertInto(self.target)
+            return
+        staged = workspace.materialise(fresh, f"{self.target}_staged")
+        sinks.drop_partitions(self.spark, self.target, "activity_date", held)
         staged.repartition("activity_date").select(*cols).write.insertInto(self.target)
 
-    def start(
-        self, sessions_stream: DataFrame, purchases_stream: DataFrame, available_now: bool = True
-    ) -> list[StreamingQuery]:
-        """Start both streams; their progress is kept on shared storage so a restart resumes."""
+    def _writer(self, name: str, stream: DataFrame, handler):
+        return stream.writeStream.foreachBatch(handler).option(
+            "checkpointLocation", workspace.stream_checkpoint(self.spark, self.db, f"site_performance_{name}")
+        )
+
+    def start(self, sessions_stream: DataFrame, purchases_stream: DataFrame) -> list[StreamingQuery]:
+        """Start both streams to run until stopped; their progress is kept on shared storage so a restart resumes."""
+        self.declare(sessions_stream.schema, purchases_stream.schema)
+        return [
+            self._writer("sessions", sessions_stream, self.on_sessions).start(),
+            self._writer("purchases", purchases_stream, self.on_purchases).start(),
+        ]
+
+    def catch_up(self, sessions_stream: DataFrame, purchases_stream: DataFrame) -> None:
+        """Process everything landed so far and stop, resuming from the stored progress.
+
+        Purchases go first: a restatement of dates whose sessions have not
+        landed yet computes nothing, so the sessions pass then builds each date
+        once instead of every date being built by both feeds.
+        """
         self.declare(sessions_stream.schema, purchases_stream.schema)
-        queries = []
         for name, stream, handler in (
-            ("sessions", sessions_stream, self.on_sessions),
             ("purchases", purchases_stream, self.on_purchases),
+            ("sessions", sessions_stream, self.on_sessions),
         ):
-            writer = stream.writeStream.foreachBatch(handler).option(
-                "checkpointLocation", workspace.stream_checkpoint(self.spark, self.db, f"site_performance_{name}")
-            )
-            if available_now:
-                writer = writer.trigger(availableNow=True)
-            queries.append(writer.start())
-        return queries
+            self._writer(name, stream, handler).trigger(availableNow=True).start().awaitTermination()
 
     def published(self) -> DataFrame:
         if not sinks.table_exists(self.spark, self.target):

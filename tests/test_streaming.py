@@ -87,16 +87,22 @@ def test_site_performance_stream_equals_a_full_build(spark, odd):
     t_groups = spark.read.parquet(f"{odd}/code_groups.parquet")
     db = workspace.new_database(spark)
 
-    def run():
+    def run(together=False):
         job = SitePerformanceStream(spark, db, t_ranking, t_groups, jobs.WEB_LO, jobs.WEB_HI)
-        for q in job.start(_stream(spark, s_feed, "sessions"), _stream(spark, p_feed, "purchases")):
-            q.awaitTermination()
+        if together:
+            # Both feeds running at once, each query stopped once it has caught up.
+            queries = job.start(_stream(spark, s_feed, "sessions"), _stream(spark, p_feed, "purchases"))
+            for q in queries:
+                q.processAllAvailable()
+                q.stop()
+        else:
+            job.catch_up(_stream(spark, s_feed, "sessions"), _stream(spark, p_feed, "purchases"))
         return job
 
     _land(s_parts[0], s_feed, "s0")
     _land(p_parts[0], p_feed, "p0")
     _land(p_parts[1], p_feed, "p1")
-    run()
+    run(together=True)
     _land(s_parts[1], s_feed, "s1")
     _land(s_parts[2], s_feed, "s2")
     _land(p_parts[2], p_feed, "p2")
