@@ -80,7 +80,9 @@ def start_ingest(
 ) -> StreamingQuery:
     """Start the ingest of ``stream``; progress is kept in ``checkpoint`` so a restart resumes.
 
-    With ``available_now`` the query processes what has landed and stops;
+    The file source takes landed files oldest first, so micro-batches follow
+    the order in which the feed delivered them (its load time).  With
+    ``available_now`` the query processes what has landed and stops;
     otherwise it runs on ``processing_time`` until stopped.  Both tables are
     declared up front, so they exist (empty) even before the first row lands.
     """
