@@ -11,8 +11,7 @@ kept like any other.
 
 The clean table is partitioned by paid-through month and the duplicate check
 joins on that month too; copies share every column, so the check only reads
-the months a batch touches (dynamic partition pruning) instead of the whole
-table.
+the months a batch touches instead of the whole table.
 """
 
 from __future__ import annotations
@@ -26,11 +25,23 @@ from pyspark.sql.streaming import StreamingQuery
 from subfunnel.sources import sinks
 
 
-def _new_rows(spark: SparkSession, rows: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:
-    """``rows`` whose keys the table does not hold yet."""
+def _new_rows(
+    spark: SparkSession, rows: DataFrame, table: str, keys: Sequence[str], partition_col: str | None = None
+) -> DataFrame:
+    """``rows`` whose keys the table does not hold yet.
+
+    With ``partition_col`` (one of the keys) the table is read only in the
+    partitions the rows fall in: their distinct values are listed first (a
+    handful per batch) and filter the scan, since partition pruning is not
+    derived from an anti join.
+    """
     if not sinks.table_exists(spark, table):
         return rows
-    return rows.join(sinks.fresh_table(spark, table).select(*keys), list(keys), "left_anti")
+    existing = sinks.fresh_table(spark, table)
+    if partition_col:
+        values = [r[0] for r in rows.select(partition_col).distinct().collect()]
+        existing = existing.filter(F.col(partition_col).isin(values))
+    return rows.join(existing.select(*keys), list(keys), "left_anti")
 
 
 def _append(rows: DataFrame, table: str, partition_col: str | None) -> None:
@@ -60,7 +71,7 @@ def ingest_batch(
     try:
         rejected = F.coalesce(reject, F.lit(False))
         kept = unique.filter(~rejected).withColumn(partition_col, partition_expr)
-        _append(_new_rows(spark, kept, clean_table, [partition_col, *keys]), clean_table, partition_col)
+        _append(_new_rows(spark, kept, clean_table, [partition_col, *keys], partition_col), clean_table, partition_col)
         _append(_new_rows(spark, unique.filter(rejected), quarantine_table, keys), quarantine_table, None)
     finally:
         unique.unpersist()

@@ -81,7 +81,10 @@ class SitePerformanceStream:
     def _land(self, rows: DataFrame, table: str, key: list[str] | None) -> None:
         new = rows.withColumn(LANDED_PARTITION, _month())
         if key:
-            new = new.dropDuplicates(key).join(sinks.fresh_table(self.spark, table).select(*key), key, "left_anti")
+            # Only the months the batch touches are read back for the duplicate check.
+            months = [r[0] for r in new.select(LANDED_PARTITION).distinct().collect()]
+            held = sinks.fresh_table(self.spark, table).filter(F.col(LANDED_PARTITION).isin(months))
+            new = new.dropDuplicates(key).join(held.select(*key), key, "left_anti")
         # One writer per month, so a batch adds one file to each month it touches.
         new.repartition(LANDED_PARTITION).select(*self.spark.table(table).columns).write.insertInto(table)
 
