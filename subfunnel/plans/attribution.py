@@ -126,8 +126,16 @@ def eligible_session_rows(sessions: DataFrame, lo: dt.date, hi: dt.date) -> Data
 
 
 def eligible_sessions(sessions: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
-    """Eligible session rows, each repeated delivery kept once."""
-    return eligible_session_rows(sessions, lo, hi).distinct()
+    """Eligible session rows, each repeated delivery kept once.
+
+    The rows are hash-distributed on (session, date) before the whole-row
+    deduplication; that distribution satisfies the deduplication and every
+    later step keyed on the session-day (touchpoints, best code, the joins), so
+    the session rows -- the widest input, with long page-path lists -- are
+    shuffled once.  The key is nearly unique and never NULL here, so no
+    partition is hot.
+    """
+    return eligible_session_rows(sessions, lo, hi).repartition(*SESSION_KEY).distinct()
 
 
 def touchpoints(session_rows: DataFrame, sep: str = C.CODE_SEPARATOR) -> DataFrame:
