@@ -91,3 +91,11 @@ def test_results_do_not_depend_on_partition_count(spark, odd):
         assert b.exceptAll(spark.createDataFrame(a, b.schema)).count() == 0
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_session_rows_are_not_shuffled_whole(plans):
+    # A whole-row deduplication shuffle would hash every session column, load time included; the
+    # session rows are instead distributed once on (session, date) and deduplicated in place.
+    for name in ("site_performance", "ranked_attribution"):
+        keys = re.findall(r"Arguments: hashpartitioning\(([^)]*)\)", plans[name])
+        assert keys and not [k for k in keys if "loaded_at" in k], name
