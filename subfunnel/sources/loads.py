@@ -22,18 +22,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subfunnel import workspace
-from subfunnel.operators.joins import checked_broadcast
 from subfunnel.sources import sinks
 
 LINE_KEY = ["prior_bill_id", "prior_line_number"]
 MONTH_COLUMN = "paid_through_month"
 
 
-def with_month(df: DataFrame, date_col: str = "paid_through_date", name: str = MONTH_COLUMN) -> DataFrame:
-    """Add the partition column: the first day of the paid-through month."""
-    return df.withColumn(name, F.trunc(F.col(date_col), "month"))
-
-
 def clean_load(
     raw: DataFrame,
     clean_table: str,
@@ -71,42 +65,45 @@ def upsert_by_key(
 ) -> DataFrame:
     """Replace the target rows that share a key with a change row and insert the other change rows.
 
-    Only partitions holding a replaced row or a change row are rewritten: the
-    merged rows of those partitions are staged first, then the partitions are
-    dropped and the staged rows appended.  The staging table is recorded in
-    ``state_table`` before the target is touched, so a rerun after a stop
-    finishes that merge from the staged rows instead of recomputing it from a
-    half-written target.
+    Only partitions holding a replaced row or a change row are rewritten: their merged rows are staged first, then the
+    partitions are dropped and the staged rows appended.  The staging table is recorded in ``state_table`` before the
+    target is touched.  A merge that was stopped after that is finished from its staged rows before the changes of this
+    call are merged, so neither set is lost.
     """
     pending = _pending_merge(spark, state_table)
-    if pending is None:
-        one_per_key = changes.dropDuplicates(list(keys)).withColumn(partition_col, partition_expr)
-        current = spark.table(target)
-        replaced = current.join(one_per_key.select(*keys), list(keys), "left_semi")
-        touched = (
-            one_per_key.select(partition_col).union(replaced.select(partition_col)).distinct()
-        )
-        parts_seen = checked_broadcast(touched.withColumnRenamed(partition_col, "_part"))
-        # Null-safe: rows without a partition value live in the NULL partition, which is rewritten too.
-        kept = (
-            current.join(parts_seen, current[partition_col].eqNullSafe(parts_seen["_part"]), "left_semi")
-            .join(one_per_key.select(*keys), list(keys), "left_anti")
-        )
-        cols = current.columns
-        staging = f"{target}_merge_{uuid.uuid4().hex[:8]}"
-        staged = workspace.materialise(kept.select(*cols).unionByName(one_per_key.select(*cols)), staging)
-        parts = workspace.materialise(touched, f"{staging}_partitions")
-        _record(spark, state_table, staging, "staged")
-    else:
-        staging = pending
-        staged = spark.table(staging)
-        parts = spark.table(f"{staging}_partitions")
-    # The touched partitions are bounded by the partitioning (months), so listing them is cheap.
-    values = [r[0] for r in parts.collect()]
+    if pending is not None:
+        _publish_merge(spark, target, partition_col, pending, state_table)
+
+    staging = f"{target}_merge_{uuid.uuid4().hex[:8]}"
+    one_per_key = changes.dropDuplicates(list(keys)).withColumn(partition_col, partition_expr)
+    current = spark.table(target)
+    # A changed row may have left its partition, so the keys (and only they) are looked up in all of them.
+    replaced = current.select(*keys, partition_col).join(one_per_key.select(*keys), list(keys), "left_semi")
+    parts = workspace.materialise(
+        one_per_key.select(partition_col).union(replaced.select(partition_col)).distinct(), f"{staging}_partitions")
+    kept = current.filter(_in_partitions(partition_col, [r[0] for r in parts.collect()])).join(
+        one_per_key.select(*keys), list(keys), "left_anti")
+    workspace.materialise(kept.select(*current.columns).unionByName(one_per_key.select(*current.columns)), staging)
+    _record(spark, state_table, staging, "staged")
+    _publish_merge(spark, target, partition_col, staging, state_table)
+    for table in (staging, f"{staging}_partitions"):
+        spark.sql(f"DROP TABLE {table}")
+    return spark.table(target)
+
+
+def _in_partitions(column: str, values: Sequence) -> Column:
+    """True in the listed partitions; literal values let the scan skip all others."""
+    listed = F.col(column).isin([v for v in values if v is not None])
+    return listed | F.col(column).isNull() if None in values else listed
+
+
+def _publish_merge(spark: SparkSession, target: str, partition_col: str, staging: str, state_table: str) -> None:
+    """Put a staged merge in place of the partitions it covers; repeating it after a stop gives the same table."""
+    values = [r[0] for r in spark.table(f"{staging}_partitions").collect()]
     sinks.drop_partitions(spark, target, partition_col, values)
-    staged.select(*spark.table(target).columns).write.insertInto(target)
+    staged = spark.table(staging).select(*spark.table(target).columns)
+    staged.hint("rebalance", F.col(partition_col)).write.insertInto(target)
     _record(spark, state_table, staging, "done")
-    return spark.table(target)
 
 
 def _record(spark: SparkSession, state_table: str, staging: str, status: str) -> None:

@@ -40,13 +40,13 @@ def replace_table(
 ) -> DataFrame:
     """Drop-and-recreate ``table`` from ``df``; returns a scan of the written table.
 
-    ``cluster_by`` hash-distributes rows before writing and ``sort_by`` orders
-    them inside each file, so readers filtering on those columns skip row groups.
+    ``cluster_by`` brings rows together before writing, in several tasks where
+    one value has very many rows, and ``sort_by`` orders them inside each file, so readers filtering on those columns skip row groups.
     """
     spark = df.sparkSession
     out = df
     if cluster_by:
-        out = out.repartition(*cluster_by)
+        out = out.hint("rebalance", *[F.col(c) for c in cluster_by])
     if sort_by:
         out = out.sortWithinPartitions(*sort_by)
     if not partition_by:
@@ -57,6 +57,8 @@ def replace_table(
     # from the query would rescan every partition to recover them.
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     df.limit(0).write.partitionBy(*partition_by).saveAsTable(table)
+    if not cluster_by:
+        out = out.hint("rebalance", *[F.col(c) for c in partition_by])
     out.select(*spark.table(table).columns).write.insertInto(table)
     return spark.table(table)
 
@@ -150,8 +152,8 @@ def replace_date_range(
         return spark.table(table)
     drop_partitions(spark, table, column, days)
     cols = spark.table(table).columns
-    # One task per date writes that date's files, so each partition gets few files.
-    in_range.repartition(column).select(*cols).write.insertInto(table)
+    # Few files for each date; a date with very many rows is written by several tasks.
+    in_range.hint("rebalance", F.col(column)).select(*cols).write.insertInto(table)
     return spark.table(table)
 
 

@@ -48,7 +48,7 @@ def _append(rows: DataFrame, table: str, partition_col: str | None) -> None:
     spark = rows.sparkSession
     if sinks.table_exists(spark, table):
         # One writer per partition, so a batch adds one file to each partition it touches.
-        out = rows.repartition(partition_col) if partition_col else rows
+        out = rows.hint("rebalance", F.col(partition_col)) if partition_col else rows
         out.select(*spark.table(table).columns).write.insertInto(table)
     elif partition_col:
         rows.write.partitionBy(partition_col).saveAsTable(table)

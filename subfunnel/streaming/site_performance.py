@@ -86,7 +86,7 @@ class SitePerformanceStream:
             held = sinks.fresh_table(self.spark, table).filter(F.col(LANDED_PARTITION).isin(months))
             new = new.dropDuplicates(key).join(held.select(*key), key, "left_anti")
         # One writer per month, so a batch adds one file to each month it touches.
-        new.repartition(LANDED_PARTITION).select(*self.spark.table(table).columns).write.insertInto(table)
+        new.hint("rebalance", F.col(LANDED_PARTITION)).select(*self.spark.table(table).columns).write.insertInto(table)
 
     def _landed(self, table: str) -> DataFrame:
         return sinks.fresh_table(self.spark, table).drop(LANDED_PARTITION)
@@ -137,17 +137,17 @@ class SitePerformanceStream:
             self.ranking, self.groups, self.lo, self.hi, self.match,
         ).filter(F.col("activity_date").isin(dates))
         if not sinks.table_exists(self.spark, self.target):
-            fresh.repartition("activity_date").write.partitionBy("activity_date").saveAsTable(self.target)
+            fresh.hint("rebalance", F.col("activity_date")).write.partitionBy("activity_date").saveAsTable(self.target)
             return
         cols = sinks.fresh_table(self.spark, self.target).columns
         held = sorted(sinks.partition_dates(self.spark, self.target, "activity_date") & set(dates))
         if not held:
             # Nothing published for these dates yet: a failed write commits nothing, so no staging is needed.
-            fresh.repartition("activity_date").select(*cols).write.insertInto(self.target)
+            fresh.hint("rebalance", F.col("activity_date")).select(*cols).write.insertInto(self.target)
             return
         staged = workspace.materialise(fresh, f"{self.target}_staged")
         sinks.drop_partitions(self.spark, self.target, "activity_date", held)
-        staged.repartition("activity_date").select(*cols).write.insertInto(self.target)
+        staged.hint("rebalance", F.col("activity_date")).select(*cols).write.insertInto(self.target)
 
     def _writer(self, name: str, stream: DataFrame, handler):
         return stream.writeStream.foreachBatch(handler).option(

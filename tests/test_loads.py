@@ -79,3 +79,36 @@ def test_incremental_load_never_repeats_rows(spark):
                            partition_expr=F.trunc("d", "month"))
     assert sorted(r[0] for r in spark.table(target).select("k").collect()) == [1, 2, 3]
     assert loads.stored_mark(spark, state) == dt.datetime(2024, 3, 6)
+
+
+@pytest.mark.parametrize("stop_at", ["before dropping", "after dropping"])
+def test_changes_survive_a_stopped_merge(spark, monkeypatch, stop_at):
+    db = workspace.new_database(spark)
+    target, month = f"{db}.t", F.trunc("d", "month")
+    row = lambda k, v: (k, v, dt.date(2024, k, 5), dt.datetime(2024, k, 6))
+    sinks.replace_table(_table(spark, [row(1, "a"), row(2, "b"), row(3, "c")]).withColumn("m", month), target, partition_by=["m"])
+    drop = sinks.drop_partitions
+
+    def stopped(*args):
+        if stop_at == "after dropping":
+            drop(*args)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(sinks, "drop_partitions", stopped)
+    with pytest.raises(RuntimeError):
+        loads.upsert_by_key(spark, target, _table(spark, [row(2, "b2")]), ["k"], "m", month, f"{db}.log")
+    monkeypatch.setattr(sinks, "drop_partitions", drop)
+    loads.upsert_by_key(spark, target, _table(spark, [row(3, "c2")]), ["k"], "m", month, f"{db}.log")
+    assert sorted(map(tuple, spark.table(target).select("k", "v").collect())) == [(1, "a"), (2, "b2"), (3, "c2")]
+
+
+def test_one_dominant_partition_is_written_by_several_tasks(spark):
+    db = workspace.new_database(spark)
+    rows = spark.range(400_000).select(F.sha2(F.col("id").cast("string"), 256).alias("v"), F.when(F.col("id") % 50 == 0, "rare").otherwise("hot").alias("p"))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2m")
+    try:
+        written = sinks.replace_table(rows, f"{db}.skewed", partition_by=["p"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert written.count() == 400_000
+    assert written.filter("p = 'hot'").select(F.input_file_name()).distinct().count() > 1
