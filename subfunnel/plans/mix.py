@@ -51,7 +51,8 @@ def relative_calendar(spark: SparkSession, start: Column | dt.date, as_of: dt.da
     """
     max_date = F.lit(as_of - dt.timedelta(days=1))
     start_col = start if isinstance(start, Column) else F.lit(start)
-    days = spark.range(1).select(F.explode(F.sequence(start_col, max_date)).alias("calendar_date"))
+    days = spark.range(1).select(
+        F.explode(F.when(start_col <= max_date, F.sequence(start_col, F.greatest(start_col, max_date)))).alias("calendar_date"))
     d = F.col("calendar_date")
     k_day = F.floor(F.datediff(max_date, d) / 364)
     k_week = F.floor(F.datediff(week_start(max_date), week_start(d)) / 364)

@@ -25,6 +25,7 @@ Plan shape:
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -119,13 +120,19 @@ def lookups(
     migrations: DataFrame,
     excluded_customer: int,
     current_source: str,
+    migration_kinds: Sequence[str] | None = None,
 ) -> Lookups:
     """Reduce the dimension inputs to one row per join key.
 
     A key with conflicting rows (a country code with two subregions, a customer
     snapshot or current state delivered twice with different values) takes the
-    largest value, so joining a lookup never multiplies bill lines.
+    largest value, so joining a lookup never multiplies bill lines.  Customer
+    snapshots with an exclude reason or of another source type than
+    ``current_source`` set no label, nor do migrations of other kinds than
+    ``migration_kinds`` (all kinds by default).
     """
+    if migration_kinds is not None:
+        migrations = migrations.filter(F.col("kind").isin(*migration_kinds))
     reporting = subline_derivation(products).select("product_id", F.col("reporting_subline").alias("l_subline"))
     prod = products.join(reporting, "product_id", "left").groupBy("product_id").agg(
         F.max("fin_group").alias("l_fin_group"), F.max("fin_category").alias("l_fin_category"),
@@ -136,7 +143,8 @@ def lookups(
     subregions = country_map.groupBy(F.col("country_code").alias("l_country_code")).agg(
         F.max("subregion").alias("l_subregion")
     )
-    snapshots = history.filter(F.col("snap_end").isNotNull()).groupBy(
+    kept = F.col("snap_end").isNotNull() & F.col("exclude_reason").isNull() & (F.col("source_type") == current_source)
+    snapshots = history.filter(kept).groupBy(
         F.col("customer_id").alias("l_snap_customer"), F.col("snap_end").alias("l_snap_end")
     ).agg(F.max("multi_product").alias("l_multi_product_hist"), F.max("category_count").alias("l_category_count"))
     now = current.filter(F.col("source_type") == current_source).groupBy("customer_id").agg(

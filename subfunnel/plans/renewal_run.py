@@ -66,11 +66,15 @@ def _ledger(db: str) -> str:
     return f"{db}.renewal_run_steps"
 
 
-def finished_steps(spark: SparkSession, db: str) -> set[str]:
-    """Steps recorded as finished in the job's ledger (a handful of rows)."""
+def finished_steps(spark: SparkSession, db: str, now: dt.datetime) -> set[str]:
+    """Steps that the run of time ``now`` has recorded as finished (a handful of rows)."""
     if not sinks.table_exists(spark, _ledger(db)):
         return set()
-    return {r[0] for r in spark.table(_ledger(db)).select("step").collect()}
+    return {r[0] for r in _of_run(spark.table(_ledger(db)), now).select("step").collect()}
+
+
+def _of_run(ledger: DataFrame, now: dt.datetime) -> DataFrame:
+    return ledger.filter(F.col("run_ts") == F.lit(now).cast("timestamp_ntz"))
 
 
 def _record(spark: SparkSession, db: str, step: str, table: str, now: dt.datetime) -> None:
@@ -85,13 +89,16 @@ def _record(spark: SparkSession, db: str, step: str, table: str, now: dt.datetim
 def run_renewal_analytics(
     spark: SparkSession, inputs: RenewalInputs, params: RenewalParams, db: str, until: str | None = None
 ) -> DataFrame:
-    """Run (or resume) the renewal job in database ``db``; returns the step ledger.
+    """Run (or resume) the renewal job in database ``db``; returns the steps of this run.
+
+    A run is known by its time ``params.now``: a later run in the same database
+    does every step anew and goes on with the run log that the earlier one left.
 
     ``until`` names the last step to run in this call; the remaining steps run
     on a later call with the same database.
     """
     p = params
-    done = finished_steps(spark, db)
+    done = finished_steps(spark, db, p.now)
     t = {name: f"{db}.{name}" for name in STEPS}
     t["log_rows"] = t["run_log"]
 
@@ -103,7 +110,8 @@ def run_renewal_analytics(
         return name != until
 
     def reset_log() -> DataFrame:
-        staged = workspace.materialise(inputs.run_log.select(*runlog.LOG_COLUMNS), f"{db}.run_log_input")
+        log = spark.table(t["run_log"]) if sinks.table_exists(spark, t["run_log"]) else inputs.run_log
+        staged = workspace.materialise(log.select(*runlog.LOG_COLUMNS), f"{db}.run_log_input")
         reset = staged
         for dataset, _ in PUBLISHED:
             reset = runlog.reset_expected_date(reset, dataset, p.now.date())
@@ -129,9 +137,9 @@ def run_renewal_analytics(
         return sinks.replace_table(renewal_facts.renewal_summary(spark.table(t["renewal_facts"])), t["renewal_summary"])
 
     def fixed_mix() -> DataFrame:
-        bases = renewals.stacked_bases(inputs.subscriptions, p.start, p.as_of)
+        bases = workspace.materialise(renewals.stacked_bases(inputs.subscriptions, p.start, p.as_of), f"{db}.renewal_mix_bases")
         cal = spark.table(t["renewal_calendar"])
-        actuals = mix.period_actuals(bases, cal)
+        actuals = workspace.materialise(mix.period_actuals(bases, cal), f"{db}.renewal_period_actuals")
         baseline = mix.baseline_mix(bases, p.baseline_lo, p.baseline_hi)
         report = mix.fixed_mix(actuals, baseline, p.baseline_lo, p.baseline_hi)
         return sinks.reload_table([report], t["renewal_fixed_mix"])
@@ -158,4 +166,4 @@ def run_renewal_analytics(
     for name in STEPS:
         if not step(name, builders[name]):
             break
-    return spark.table(_ledger(db))
+    return _of_run(spark.table(_ledger(db)), p.now)

@@ -1,5 +1,8 @@
 """The wide renewal facts, the labelled summary and the restartable renewal job."""
 
+import datetime as dt
+from dataclasses import replace
+
 from pyspark.sql import functions as F
 
 from subfunnel import jobs, workspace
@@ -86,3 +89,18 @@ def test_run_resumes_after_a_stop(spark, odd):
         a = spark.table(f"{db}.{table}")
         b = spark.table(f"{one}.{table}")
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_a_later_run_in_the_same_database_publishes_anew(spark, odd):
+    db = workspace.new_database(spark)
+    inputs = jobs.renewal_inputs(Tables(spark, odd))
+    later = jobs.RENEWAL_PARAMS
+    early = replace(later, as_of=later.as_of - dt.timedelta(days=90), now=later.now - dt.timedelta(days=90))
+    newest = []
+    for params in (early, later):
+        ledger = renewal_run.run_renewal_analytics(spark, inputs, params, db)
+        assert ledger.count() == len(renewal_run.STEPS)
+        newest.append(spark.table(f"{db}.renewal_facts").agg(F.max("bill_date")).first()[0])
+    assert newest[0] < newest[1]
+    logged = spark.table(f"{db}.run_log").filter(F.col("dataset") == "renewal_facts").select("run_ts")
+    assert {early.now, later.now} <= {r[0] for r in logged.collect()}
