@@ -24,8 +24,8 @@ from subfunnel.sources.tables import Tables, read_declared, stream_table
 from subfunnel.streaming import ingest
 from subfunnel.streaming.site_performance import SitePerformanceStream
 
-# Default reporting parameters.  Bill lines run from 2023; the run date is the
-# first day after the latest business dates, so the windows cover all data.
+# Default reporting parameters.  Bill lines run from 2023; the run date follows
+# the latest purchase dates, while some lines fall due a few days later.
 BILLING_START = dt.date(2023, 1, 1)
 BILLING_AS_OF = dt.date(2026, 9, 1)
 WEB_LO = dt.date(2025, 1, 1)
@@ -212,7 +212,8 @@ def renewal_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _calendar(spark: SparkSession, subs: DataFrame) -> DataFrame:
-    return mix.relative_calendar(spark, mix.earliest_bill_date(subs), BILLING_AS_OF)
+    earliest = subs.select(mix.earliest_bill_date(subs)).first()
+    return mix.relative_calendar(spark, earliest[0] if earliest else BILLING_AS_OF, BILLING_AS_OF)
 
 
 def relative_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -224,16 +225,20 @@ def baseline_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mix.baseline_mix(renewals.stacked_bases(subs, BILLING_START, BILLING_AS_OF), BASELINE_LO, BASELINE_HI)
 
 
+def _stored_bases(subs: DataFrame, db: str) -> DataFrame:
+    """Both renewal bases, aggregated and written once for the several reports over them."""
+    return workspace.materialise(renewals.stacked_bases(subs, BILLING_START, BILLING_AS_OF), f"{db}.renewal_bases")
+
+
 def period_actuals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Actuals at all three grains, stacked."""
     subs = Tables(spark, tables_dir).subscriptions
-    facts = renewals.stacked_bases(subs, BILLING_START, BILLING_AS_OF)
-    return mix.period_actuals(facts, _calendar(spark, subs))
+    return mix.period_actuals(_stored_bases(subs, workspace.new_database(spark)), _calendar(spark, subs))
 
 
-def _fixed_mix(spark: SparkSession, subs: DataFrame, facts: DataFrame | None = None) -> DataFrame:
-    facts = facts if facts is not None else renewals.stacked_bases(subs, BILLING_START, BILLING_AS_OF)
-    actuals = mix.period_actuals(facts, _calendar(spark, subs))
+def _fixed_mix(spark: SparkSession, subs: DataFrame, db: str) -> DataFrame:
+    facts = _stored_bases(subs, db)
+    actuals = workspace.materialise(mix.period_actuals(facts, _calendar(spark, subs)), f"{db}.period_actuals")
     baseline = mix.baseline_mix(facts, BASELINE_LO, BASELINE_HI)
     return mix.fixed_mix(actuals, baseline, BASELINE_LO, BASELINE_HI)
 
@@ -242,8 +247,7 @@ def fixed_mix_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Truncate and reload the fixed-mix table, then log its freshness."""
     t = Tables(spark, tables_dir)
     db = workspace.new_database(spark)
-    facts = workspace.materialise(renewals.stacked_bases(t.subscriptions, BILLING_START, BILLING_AS_OF), f"{db}.renewal_bases")
-    published = sinks.reload_table([_fixed_mix(spark, t.subscriptions, facts)], f"{db}.renewal_fixed_mix")
+    published = sinks.reload_table([_fixed_mix(spark, t.subscriptions, db)], f"{db}.renewal_fixed_mix")
     sinks.replace_table(t.run_log, f"{db}.run_log")
     entry = runlog.freshness_row(published, "renewal_fixed_mix", "period", RUN_NOW)
     sinks.append_rows(entry, f"{db}.run_log")
@@ -251,7 +255,7 @@ def fixed_mix_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fixed_mix_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return mix.fixed_mix_rate(_fixed_mix(spark, Tables(spark, tables_dir).subscriptions))
+    return mix.fixed_mix_rate(_fixed_mix(spark, Tables(spark, tables_dir).subscriptions, workspace.new_database(spark)))
 
 
 def _renewal_lookups(t: Tables) -> renewal_facts.Lookups:
@@ -328,6 +332,37 @@ def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.check_unique(Tables(spark, tables_dir).subscriptions, ["prior_bill_id", "prior_line_number"])
 
 
+def duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer snapshots delivered more than once for one customer and end date."""
+    return quality.duplicate_keys(Tables(spark, tables_dir).customer_history, ["customer_id", "snap_end"])
+
+
+def check_flag_support(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published win-back flags against the purchases that must support them."""
+    subs, flags = Tables(spark, tables_dir).subscriptions, winback_flags(spark, tables_dir)
+    return quality.check_flag_support(flags, winback.unsupported_flags(flags, subs, BILLING_START, BILLING_AS_OF), "winback_flags")
+
+
+def unmapped_sublines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report sublines without a plan name and append them, with the run's time, to a data-quality log."""
+    db = workspace.new_database(spark)
+    found = workspace.materialise(
+        attribution.unmapped_sublines(Tables(spark, tables_dir).purchases, WEB_LO, WEB_HI), f"{db}.unmapped_sublines")
+    entries = found.select(F.col("subline").alias("value"), "purchase_lines", F.lit(RUN_NOW).cast("timestamp_ntz").alias("run_ts"))
+    sinks.append_rows(entries, f"{db}.data_quality_log")
+    return found
+
+
+def effective_code_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish each session's code with its group on that day, and a report of codes without one."""
+    db = workspace.new_database(spark)
+    history = Tables(spark, tables_dir).code_group_history
+    grouped = workspace.materialise(
+        attribution.effective_code_groups(ranked_attribution(spark, tables_dir), history), f"{db}.effective_code_groups")
+    sinks.replace_table(attribution.codes_without_group(grouped), f"{db}.codes_without_group")
+    return grouped
+
+
 def check_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.check_fanout(Tables(spark, tables_dir).purchases, ["session_id", "activity_date"], "bill_id", 10)
 
@@ -525,7 +560,8 @@ def dataset_freshness_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     sinks.replace_table(t.run_log, f"{db}.run_log")
     row = runlog.freshness_row(t.subscriptions, "subscriptions", "paid_through_date", RUN_NOW)
     sinks.append_rows(row, f"{db}.run_log")
-    return spark.table(f"{db}.run_log").filter(F.col("dataset") == "subscriptions").select(*runlog.LOG_COLUMNS)
+    return spark.table(f"{db}.run_log").filter(
+        (F.col("dataset") == "subscriptions") & (F.col("run_ts") == F.lit(RUN_NOW).cast("timestamp_ntz"))).select(*runlog.LOG_COLUMNS)
 
 
 def run_log_expected_date_reset(spark: SparkSession, tables_dir: str) -> DataFrame:

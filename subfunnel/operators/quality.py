@@ -120,8 +120,20 @@ def check_unique(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The offending key tuples of :func:`check_unique`, with their row counts."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") > 1)
+    """The offending key tuples of :func:`check_unique`: their rows, and how many of these differ (1: plain copies)."""
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return copies.groupBy(*keys).agg(
+        F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")).filter(F.col("rows") > 1)
+
+
+def check_flag_support(flags: DataFrame, unsupported: DataFrame, subject: str) -> DataFrame:
+    """Flagged rows, and those of them that no event supports."""
+    stats = flags.agg(F.count_if(F.col("rebuy_flag") == 1).alias("flagged")).crossJoin(
+        unsupported.agg(F.count(F.lit(1)).alias("unsupported")))
+    return result_rows(stats, "flag_support", [
+        (subject, "flagged_rows", F.col("flagged"), INFO),
+        (subject, "unsupported_rows", F.col("unsupported"), fail_if_positive),
+    ])
 
 
 def check_fanout(df: DataFrame, parent_keys: Sequence[str], child: str, limit: int = 10) -> DataFrame:

@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from subfunnel.functions import codes as C
-from subfunnel.functions.columns import classify_payment, plan_type, product_term
-from subfunnel.operators.joins import BROADCAST_ROW_LIMIT, checked_broadcast, is_small
+from subfunnel.functions.columns import PLAN_TYPES, classify_payment, plan_type, product_term
+from subfunnel.operators.joins import BROADCAST_ROW_LIMIT, checked_broadcast, is_small, join_effective_dated
 from subfunnel.operators.ranking import global_row_number
 
 SESSION_KEY = ["session_id", "activity_date"]
@@ -388,7 +388,7 @@ def site_performance(
         F.sum(F.col("new_revenue_session_cnt") * F.col("_once")).cast("bigint").alias("new_revenue_sessions"),
         F.sum("purchase_session").cast("bigint").alias("purchase_sessions"),
         F.sum("units").cast("bigint").alias("units"),
-        F.sum("revenue").alias("revenue"),
+        F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
     )
     filled = grouped.select(
         "activity_date",
@@ -401,6 +401,29 @@ def site_performance(
     return filled.join(pairs, filled["winning_code"] == pairs["code"], "left").select(*PERFORMANCE_COLUMNS)
 
 
+def unmapped_sublines(purchases: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
+    """Sublines of new web purchases without a plan name, NULL included, with their lines, units and revenue."""
+    unknown = F.col("subline").isNull() | ~F.lower("subline").isin(*PLAN_TYPES)
+    return new_web_purchases(purchases, lo, hi).filter(unknown).groupBy("subline").agg(
+        F.count(F.lit(1)).alias("purchase_lines"),
+        F.sum("units").cast("bigint").alias("units"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(28,2)").alias("revenue"),
+    )
+
+
+def effective_code_groups(attributed: DataFrame, history: DataFrame) -> DataFrame:
+    """Each session's winning code with every group valid on its date, or NULL when none is."""
+    spans = history.select("code", "code_group", "valid_from", "valid_to").distinct()
+    return join_effective_dated(attributed, spans, "winning_code", "activity_date", "code").select(
+        *SESSION_KEY, "winning_code", "code_group").distinct()
+
+
+def codes_without_group(grouped: DataFrame) -> DataFrame:
+    """Number of distinct winning codes with a session that has no valid group."""
+    return grouped.filter(F.col("code_group").isNull() & (F.col("winning_code") != NOT_ATTRIBUTED)).agg(
+        F.count_distinct("winning_code").alias("codes_without_group"))
+
+
 # ---------------------------------------------------------------------------
 # Ranking derived from purchases
 
@@ -415,13 +438,13 @@ def code_ranking(purchases: DataFrame, lo: dt.date, hi: dt.date, top_n: int | No
         session_purchases(purchases, lo, hi)
         .filter(F.col("code").isNotNull())
         .groupBy("code")
-        .agg(F.sum("revenue").alias("revenue"), F.sum("units").cast("bigint").alias("units"))
+        .agg(F.sum("revenue").cast("decimal(28,2)").alias("revenue"), F.sum("units").cast("bigint").alias("units"))
     )
     earning = F.coalesce(F.col("revenue") > 0, F.lit(False))
     order = [
         F.when(earning, 0).otherwise(1),
         F.when(earning, F.col("revenue")).desc_nulls_last(),
-        F.col("units").desc_nulls_last(),
+        F.when(~earning, F.col("units")).desc_nulls_last(),
         F.col("code").asc(),
     ]
     ranked = global_row_number(per_code, order, "rank").select("code", "rank", "revenue", "units")
@@ -431,7 +454,7 @@ def code_ranking(purchases: DataFrame, lo: dt.date, hi: dt.date, top_n: int | No
     tail = ranked.filter(F.col("rank") > top_n).agg(
         F.lit("Other").alias("code"),
         F.lit(top_n + 1).alias("rank"),
-        F.sum("revenue").alias("revenue"),
+        F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
         F.sum("units").cast("bigint").alias("units"),
         F.count(F.lit(1)).alias("_n"),
     ).filter(F.col("_n") > 0).drop("_n")

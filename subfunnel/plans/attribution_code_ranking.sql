@@ -9,6 +9,6 @@ SELECT code,
        CAST(ROW_NUMBER() OVER (
            ORDER BY CASE WHEN revenue > 0 THEN 0 ELSE 1 END,
                     CASE WHEN revenue > 0 THEN revenue END DESC NULLS LAST,
-                    units DESC NULLS LAST, code) AS INTEGER) AS rank,
+                    CASE WHEN revenue > 0 THEN 0 ELSE units END DESC NULLS LAST, code) AS INTEGER) AS rank,
        revenue, units
 FROM per_code

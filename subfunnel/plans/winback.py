@@ -43,6 +43,28 @@ def eligible_lines(subs: DataFrame, excluded_group: str = EXCLUDED_GROUP) -> Dat
     )
 
 
+def new_purchases(lines: DataFrame, start: dt.date, as_of: dt.date) -> DataFrame:
+    """First bills of new purchases from ``start`` to the day before ``as_of``."""
+    return lines.filter(
+        (F.col("prior_purchase_kind") == "New Purchase")
+        & (F.col("sequence_number") == 1)
+        & F.col("purchase_date").between(F.lit(start), F.lit(as_of - dt.timedelta(days=1)))
+    )
+
+
+def unsupported_flags(flags: DataFrame, subs: DataFrame, start: dt.date, as_of: dt.date, lo: int = 30, hi: int = 60) -> DataFrame:
+    """Rows of a published win-back table flagged as rebuys for which no qualifying purchase exists.
+
+    Purchases are reduced to one row per customer, family and day, so a customer with very many lines meets each
+    cancellation at most once a day.
+    """
+    f = flags.filter(F.col("rebuy_flag") == 1)
+    b = new_purchases(eligible_lines(subs), start, as_of).select(
+        F.col("prior_customer_id").alias("buyer"), F.col("family").alias("bought"), "purchase_date").distinct()
+    in_band = F.col("purchase_date").between(F.date_add("cancel_date", lo), F.date_add("cancel_date", hi))
+    return f.join(b, (F.col("customer_id") == F.col("buyer")) & (F.col("family") == F.col("bought")) & in_band, "left_anti")
+
+
 def _stack_levels(df: DataFrame, keep: list[str]) -> DataFrame:
     """One row per input row and level: the overall level with an empty value, then each hierarchy level."""
     entries = [F.struct(F.lit("rebuy").alias("level"), F.lit("").alias("value"))] + [
@@ -71,11 +93,7 @@ def winback_flags(
         *[c for _, c in LEVELS],
     )
     cancels = eligible.filter(F.col("cancel_date").between(F.lit(start), F.lit(as_of - dt.timedelta(days=hi))))
-    buys = eligible.filter(
-        (F.col("prior_purchase_kind") == "New Purchase")
-        & (F.col("sequence_number") == 1)
-        & F.col("purchase_date").between(F.lit(start), F.lit(as_of - dt.timedelta(days=1)))
-    )
+    buys = new_purchases(eligible, start, as_of)
 
     width = hi - lo + 1
     epoch = F.lit(dt.date(1970, 1, 1))

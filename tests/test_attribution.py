@@ -1,3 +1,5 @@
+from decimal import Decimal
+import os
 import datetime as dt
 
 import pytest
@@ -76,3 +78,16 @@ def test_refresh_drops_dates_left_without_rows(spark, sf001):
     attribution.refresh_site_performance(sessions, t.purchases, t.code_ranking, t.code_groups, target, f"{db}.st", as_of)
     assert spark.table(target).filter(F.col("activity_date") == gone).count() == 0
     assert spark.table(target).filter(F.col("activity_date") == gone - dt.timedelta(days=1)).count() > 0
+
+
+def test_ranking_ties_and_unit_order(spark):
+    # Made up for the test: codes with equal revenue rank by code, codes without revenue by units.
+    base = dict(activity_date=dt.date(2026, 1, 1), session_id="s", term_qty=1, term_unit="year", subline="basic", trial_converted="False",
+                line="Website Builder", channel="Web", exclude_reason=None, purchase_kind="New Purchase", refunded=False, charged_back=False)
+    bought = [("b", 9, 5), ("a", 1, 5), ("d", 1, 0), ("c", 7, 0), ("e", 7, None)]
+    schema = spark.read.parquet(os.environ["TEST_DATA_DIR"] + "/sf0.001/purchases.parquet").schema
+    rows = [base | dict(bill_id=i, line_number=1, code=c, units=u, revenue=None if r is None else Decimal(r)) for i, (c, u, r) in enumerate(bought)]
+    purchases = spark.createDataFrame([tuple(r[n] for n in schema.names) for r in rows], schema)
+    ranked = attribution.code_ranking(purchases, dt.date(2026, 1, 1), dt.date(2026, 1, 2))
+    assert dict(ranked.dtypes)["revenue"] == "decimal(28,2)"
+    assert [r["code"] for r in ranked.orderBy("rank").collect()] == ["a", "b", "c", "e", "d"]

@@ -71,3 +71,12 @@ def test_band_edges_nulls_and_levels(spark):
     assert got["d"] == (1, 1, 1, 1, 0)
     assert got["e"] == (1, 0, 1, 1, 1)
     assert "f" not in got and "g" not in got
+
+
+def test_a_false_flag_is_found(spark, odd):
+    subs = spark.read.parquet(f"{odd}/subscriptions.parquet")
+    flags = winback.winback_flags(subs, jobs.BILLING_START, jobs.BILLING_AS_OF)
+    unsupported = lambda table: winback.unsupported_flags(table, subs, jobs.BILLING_START, jobs.BILLING_AS_OF).count()
+    assert unsupported(flags) == 0
+    false = flags.filter("rebuy_flag = 0").limit(1).withColumn("rebuy_flag", F.lit(1))
+    assert unsupported(flags.unionByName(false)) == 1
