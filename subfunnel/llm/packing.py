@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import gc
 import zlib
 from collections import deque
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,34 +18,68 @@ SEQUENCE_TOKENS = 4096
 PIECES_SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 SENTENCE_CUT, FREE_CUT = 24, 160
 STREAM_SEQUENCES = 64
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
+CLOSING_SIGNS = ".,;:!?#$%&*|)"
+# Byte-level vocabularies write a byte as its Latin-1 character if that is printable, else as the next one from U+0100.
+_PLAIN = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_SIGNS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PLAIN)}
 
 
 class WordTokenizer:
     """Token ids of whole texts, word by word.
 
-    The tokenizer must never join characters across a blank or line break, as is true of those that split words first
-    and drop white space.  Each distinct word is then encoded once and remembered, up to ``CACHED_WORDS`` words.
+    The tokenizer must lower-case, keep runs of letters apart from other signs and never join characters across a blank
+    or line break.  Then each distinct word is encoded once and remembered, up to ``CACHED_WORDS`` words, and a word that
+    only differs in the signs after it needs no new encoding.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, np.ndarray] = {}
         vocabulary = self.tokenizer.get_vocab()
         self.sentence_end = np.zeros(max(vocabulary.values()) + 1, bool)
         self.sentence_end[[i for word, i in vocabulary.items() if word.removesuffix("</w>")[-1:] in (".", "!", "?")]] = True
+        self._forget()
+
+    def _forget(self) -> None:
+        self.parts: dict[str, list[int]] = {"": []}
+        self.number: dict[str, int] = {}
+        self.starts, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
+
+    def _encode_part(self, part: str) -> list[int]:
+        if part.isalpha() and max(part) <= "\xff":  # one run of letters, which only has to be lower-cased
+            return [token.id for token in self.tokenizer.model.tokenize(part.lower().encode().decode("latin-1").translate(BYTE_SIGNS))]
+        return self.tokenizer.encode(part, add_special_tokens=False).ids
+
+    def _encode_words(self, words: list[str]) -> list[list[int]]:
+        parts, encoded = self.parts, []
+        for word in words:
+            letters = word.rstrip(CLOSING_SIGNS)
+            pair = (letters, word[len(letters) :]) if letters.isalpha() else (word, "")
+            for part in pair:
+                if part not in parts:
+                    parts[part] = self._encode_part(part)
+            encoded.append(parts[pair[0]] + parts[pair[1]] if pair[1] else parts[pair[0]])
+        return encoded
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = sorted({w for words in split for w in words if w not in self.known})
-        for at in range(0, len(new), 20_000):
-            part = new[at : at + 20_000]
-            for word, encoding in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = np.array(encoding.ids, np.uint32)
-        known = self.known
-        return [np.concatenate([known[w] for w in words]) for words in split]
+        # Lower case halves the number of distinct words; a special token's name must keep its case.
+        split = [(t.lower() if t.isascii() and "<|" not in t else t).replace("\n", " ").split(" ") for t in texts]
+        words = list(chain.from_iterable(split))
+        if len(self.number) > CACHED_WORDS:
+            self._forget()
+        distinct = dict.fromkeys(words)
+        new = [w for w in distinct if w not in self.number]
+        encoded = self._encode_words(new)
+        self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(e) for e in encoded], dtype=np.int64)])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), np.uint32)])
+        for word in distinct:
+            distinct[word] = self.number[word]
+        order = np.fromiter(map(distinct.__getitem__, words), np.int64, len(words))
+        sizes = self.starts[order + 1] - self.starts[order]
+        ends = np.cumsum(sizes)
+        tokens = self.ids[np.repeat(self.starts[order] - ends + sizes, sizes) + np.arange(sizes.sum())]
+        return np.split(tokens, ends[np.cumsum([len(w) for w in split]) - 1][:-1])
 
 
 def choose_cuts(length: int, boundaries: np.ndarray, penalties: np.ndarray, window: int) -> list[int]:
@@ -135,6 +171,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, *, end_id: int = 2, win
     """
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gc.disable()  # millions of small lists without a cycle among them
         tokenizer, packer = WordTokenizer(tokenizer_path), None
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
