@@ -148,7 +148,8 @@ def mix_sources(docs: DataFrame, *, weights: Sequence[float] = (3, 1, 2), budget
     upto = F.sum("quota").over(Window.partitionBy("source_no").orderBy("shard"))
     blocks = quotas.withColumn("end", upto).where("quota > 0").select(
         "source_no", "shard", F.explode(F.sequence(F.col("end") - F.col("quota"), F.col("end") - 1)).alias("block"))
-    return copies.join(blocks, ["source_no", "block"], "left").select(
+    # Both sides grow with the corpus, and Spark cannot tell how many blocks come out of the few quotas.
+    return copies.join(blocks.hint("merge"), ["source_no", "block"], "left").select(
         "doc_id", "size", "source_size", "target", (F.col("copy") + 1).alias("copy"), "words", "shard",
         F.xxhash64(F.lit(seed), "turn", "copy").alias("place"))
 
