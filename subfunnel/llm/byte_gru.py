@@ -1,8 +1,8 @@
 """A small bidirectional gated recurrent network over bytes, in numpy.
 
 Every position of a text gets a probability for each class.  The gates are
-piecewise linear (clipped to 0..1), which keeps a pass over many gigabytes of
-text cheap.  Arrays hold one column per text window.
+piecewise linear (clipped to 0..1) and new states are x / (1 + |x|), which keeps
+a pass over many gigabytes of text cheap.  Arrays hold one column per text window.
 """
 
 from __future__ import annotations
@@ -60,13 +60,12 @@ def _states(table: np.ndarray, weights: np.ndarray, windows: np.ndarray, steps:
         keep, reset = gates[:n], gates[n:]
         fresh = reset * carried[2 * n :]
         fresh += inputs[2 * n :]
-        np.tanh(fresh, out=fresh)
+        fresh /= 1 + np.abs(fresh)
         if steps is not None:
             steps.append((symbols, h, keep, reset, fresh, carried[2 * n :]))
-        h = h - fresh
+        h = np.subtract(h, fresh, out=states[t])
         h *= keep
         h += fresh
-        states[t] = h
     return states
 
 
@@ -77,7 +76,7 @@ def _state_gradients(table: np.ndarray, weights: np.ndarray, steps: list, upstre
     one_hot = np.eye(256, dtype=np.float32)
     for (symbols, before, keep, reset, fresh, carried), above in zip(reversed(steps), upstream[::-1]):
         d_h = d_h + above
-        d_fresh = d_h * (1 - keep) * (1 - fresh * fresh)
+        d_fresh = d_h * (1 - keep) * (1 - np.abs(fresh)) ** 2
         d_keep = d_h * (before - fresh) * ((keep > 0) & (keep < 1))
         d_reset = d_fresh * carried * ((reset > 0) & (reset < 1))
         d_table += np.concatenate([d_keep, d_reset, d_fresh]) @ one_hot[symbols]
@@ -87,15 +86,15 @@ def _state_gradients(table: np.ndarray, weights: np.ndarray, steps: list, upstre
     return d_table, d_weights
 
 
-def _class_probabilities(net: ByteGru, forward: np.ndarray, backward: np.ndarray) -> np.ndarray:
-    """Softmax by position: (position, class, window)."""
+def _class_probabilities(net: ByteGru, forward: np.ndarray, backward: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """Softmax by position (position, class, window); zeros where a window is padded."""
     n = forward.shape[1]
     scores = np.matmul(net.out[:, :n], forward)
     scores += np.matmul(net.out[:, n:], backward)
     scores += net.bias
     scores -= scores.max(axis=1, keepdims=True)
     np.exp(scores, out=scores)
-    scores /= scores.sum(axis=1, keepdims=True)
+    scores *= (windows != PAD)[:, None, :] / scores.sum(axis=1, keepdims=True)
     return scores
 
 
@@ -110,7 +109,7 @@ def fit(windows: np.ndarray, labels: np.ndarray, classes: int, *, hidden: int, s
         forward_steps, backward_steps = [], []
         forward = _states(net.table[0], net.state[0], x, forward_steps)
         backward = _states(net.table[1], net.state[1], x[::-1], backward_steps)[::-1]
-        d_scores = _class_probabilities(net, forward, backward)
+        d_scores = _class_probabilities(net, forward, backward, x)
         d_scores[:, target, np.arange(batch)] -= 1
         d_scores *= (x != PAD)[:, None, :] / np.float32(max(1, (x != PAD).sum()))
         both = np.concatenate([forward, backward], axis=1)
@@ -144,7 +143,5 @@ def pooled_probabilities(net: ByteGru, texts: list[bytes]) -> np.ndarray:
         x = windows[:, start : start + BATCH_WINDOWS].astype(np.intp)
         forward = _states(net.table[0], net.state[0], x)
         backward = _states(net.table[1], net.state[1], x[::-1])[::-1]
-        by_position = _class_probabilities(net, forward, backward)
-        by_position *= (x != PAD)[:, None, :]
-        np.add.at(total, owner[start : start + BATCH_WINDOWS], by_position.sum(axis=0).T)
+        np.add.at(total, owner[start : start + BATCH_WINDOWS], _class_probabilities(net, forward, backward, x).sum(axis=0).T)
     return total / np.maximum(total.sum(axis=1, keepdims=True), 1e-9)
