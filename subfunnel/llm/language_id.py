@@ -74,7 +74,8 @@ def language_column(model: LanguageModel, text: Column) -> Column:
             yield pd.DataFrame({"lang_pred": [x for p, _ in parts for x in p],
                                 "score": np.concatenate([s for _, s in parts]) if parts else np.zeros(0)})
 
-    return languages(text)
+    # Taken for deterministic, the network would run again for every filter on its result.
+    return languages.asNondeterministic()(text)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
