@@ -8,6 +8,7 @@ shard is a fair sample of the mix and no block goes to two shards.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from subfunnel.llm.expressions import let
 from subfunnel.llm.storage import stored
 from subfunnel.operators.ranking import global_row_number
+from subfunnel.workspace import shared_dir
 
 BLOCK_WORDS = 256
 SHARD_WORDS = 1 << 22
@@ -119,28 +121,35 @@ def mix_sources(docs: DataFrame, *, weights: Sequence[float] = (3, 1, 2), budget
 
     ``words`` of the copy belong to the mix, counted from its start: all of them but for the last copy of a source,
     which is cut where the target is reached.  A document outside the mix has one row with ``copy`` NULL and 0 words.
-    ``shard`` and ``place`` are its output shard and its order there.  Draws depend on ids and ``seed`` only, so a rerun
-    gives the same mix.  NULL sources form one source, texts without words have size 0, repeated rows are drawn each by
-    itself, and an empty table gives an empty mix.
+    ``shard`` and ``place`` are its output shard and its order there.  Draws depend on ids and ``seed`` only, and on the
+    text where the id is NULL, so a rerun gives the same mix.  NULL sources form one source, texts without words have size
+    0, repeated rows are drawn each by itself, and an empty table gives an empty mix.
     """
-    sizes = stored(docs.select(F.col(id_column).alias("doc_id"), F.col(source_column).alias("source"), word_count(F.col(text_column)).alias("size")))
+    return _draws(docs, F.monotonically_increasing_id(), weights, budget_ratio, max_repeats, id_column, text_column, source_column, seed).drop("row")
+
+
+def _draws(docs: DataFrame, row: Column, weights: Sequence[float], budget_ratio: float, max_repeats: float,
+           id_column: str, text_column: str, source_column: str, seed: int) -> DataFrame:
+    """The mix as in ``mix_sources``, with the unique key ``row`` of the row that each copy is of."""
+    name = F.when(F.col(id_column).isNull(), F.xxhash64(F.col(text_column)))
+    sizes = stored(docs.select(row.alias("row"), F.col(id_column).alias("doc_id"), F.col(source_column).alias("source"),
+                               word_count(F.col(text_column)).alias("size"), F.xxhash64(F.lit(seed), F.col(id_column), name).alias("turn")))
     targets = stored(source_targets(sizes, weights, budget_ratio, max_repeats))
     rows = sizes.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))).select(
-        "doc_id", "size", "source_no", "source_size", "target",
-        F.xxhash64(F.lit(seed), "doc_id").alias("turn")).withColumn("bucket", F.pmod("turn", F.lit(ORDER_GROUPS)))
+        "row", "doc_id", "size", "source_no", "source_size", "target", "turn").withColumn("bucket", F.pmod("turn", F.lit(ORDER_GROUPS)))
 
     # The position of a document in its source's stream: words in earlier groups, then words before it in its group.
     groups = rows.groupBy("source_no", "bucket").agg(F.sum("size").alias("words"))
     before = Window.partitionBy("source_no").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = groups.select("source_no", "bucket", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("offset"))
-    within = Window.partitionBy("source_no", "bucket").orderBy("turn", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("source_no", "bucket").orderBy("turn", "doc_id", "size", "row").rowsBetween(Window.unboundedPreceding, -1)
     placed = rows.withColumn("start", F.coalesce(F.sum("size").over(within), F.lit(0))).join(offsets, ["source_no", "bucket"]).withColumn(
         "start", F.col("start") + F.col("offset"))
 
     wanted = F.round("target").cast("bigint")
     laps = F.sequence(F.lit(0), F.ceil(F.lit(float(max_repeats))).cast("int"))
     starts = F.filter(F.transform(laps, lambda lap: lap * F.col("source_size") + F.col("start")), lambda at: at < wanted)
-    copies = placed.select("doc_id", "size", "source_no", "source_size", "target", "turn", F.posexplode_outer(starts).alias("copy", "at")).withColumns({
+    copies = placed.select("row", "doc_id", "size", "source_no", "source_size", "target", "turn", F.posexplode_outer(starts).alias("copy", "at")).withColumns({
         "words": F.coalesce(F.least("size", wanted - F.col("at")), F.lit(0)), "block": F.floor(F.col("at") / BLOCK_WORDS)})
 
     shards = max(1, -(-int(targets.agg(F.sum("target")).first()[0] or 0) // SHARD_WORDS))
@@ -150,7 +159,7 @@ def mix_sources(docs: DataFrame, *, weights: Sequence[float] = (3, 1, 2), budget
         "source_no", "shard", F.explode(F.sequence(F.col("end") - F.col("quota"), F.col("end") - 1)).alias("block"))
     # Both sides grow with the corpus, and Spark cannot tell how many blocks come out of the few quotas.
     return copies.join(blocks.hint("merge"), ["source_no", "block"], "left").select(
-        "doc_id", "size", "source_size", "target", (F.col("copy") + 1).alias("copy"), "words", "shard",
+        "row", "doc_id", "size", "source_size", "target", (F.col("copy") + 1).alias("copy"), "words", "shard",
         F.xxhash64(F.lit(seed), "turn", "copy").alias("place"))
 
 
@@ -159,17 +168,21 @@ def first_words(text: Column, count: Column) -> Column:
     return F.array_join(F.slice(F.regexp_extract_all(text, F.lit(r"[ \t-\r]*[^ \t-\r]+"), F.lit(0)), F.lit(1), count.cast("int")), "")
 
 
-def mixed_documents(docs: DataFrame, **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, *, weights: Sequence[float] = (3, 1, 2), budget_ratio: float = 1.5, max_repeats: float = 2,
+                    id_column: str = "doc_id", text_column: str = "text", source_column: str = "source", seed: int = SEED) -> DataFrame:
     """The rows of ``docs`` as the mix takes them: repeated, left out or cut, each shard's rows together in random order.
 
-    Options are those of ``mix_sources``.  Repeated ids are not supported here: they would multiply.
+    Options are those of ``mix_sources``.  Rows are first written to the shared folder with a unique key, by which they
+    meet their draws; so ids may be NULL or repeated.
     """
-    id_column, text_column = options.get("id_column", "doc_id"), options.get("text_column", "text")
-    draws = mix_sources(docs, **options).where("copy IS NOT NULL").select(
-        F.col("doc_id").alias("_id"), F.col("size").alias("_size"), F.col("words").alias("_words"), F.col("shard").alias("_shard"), F.col("place").alias("_place"))
+    folder = f"{shared_dir(docs.sparkSession)}/mix-{uuid.uuid4().hex}"
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    rows = docs.sparkSession.read.parquet(folder)
+    draws = _draws(rows, F.col("_row"), weights, budget_ratio, max_repeats, id_column, text_column, source_column, seed).where("copy IS NOT NULL").select(
+        F.col("row").alias("_row"), F.col("size").alias("_size"), F.col("words").alias("_words"), F.col("shard").alias("_shard"), F.col("place").alias("_place"))
     text = F.col(text_column)
     return (
-        docs.join(draws, F.col(id_column).eqNullSafe(F.col("_id")))
+        rows.join(draws, "_row")
         .withColumn(text_column, F.when(F.col("_words") < F.col("_size"), first_words(text, F.col("_words"))).otherwise(text))
         .repartition("_shard").sortWithinPartitions("_shard", "_place")
         .select(*docs.columns)

@@ -78,5 +78,14 @@ def test_mixed_documents_are_cut_at_words(spark, docs):
     assert [text.select(mixing.first_words(F.col("t"), F.lit(n))).first()[0] for n in (0, 2, 3)] == ["", "  one\n\ntwo", "  one\n\ntwo\tthree"]
 
 
+def test_documents_without_an_id_or_with_the_same_one_do_not_multiply(spark):
+    rows = [(None if i % 3 else 7, f"t{i} " * (i + 1), "ab"[i % 2], "x") for i in range(60)]
+    mixed = [r["text"].split() for r in mixing.mixed_documents(spark.createDataFrame(rows, SCHEMA)).collect()]
+    assert sum(map(len, mixed)) == pytest.approx(sum(plain_targets({s: sum(i + 1 for i in range(60) if "ab"[i % 2] == s) for s in "ab"}).values()), abs=2)
+    taken = [words[0] for words in mixed if words]
+    assert max(map(taken.count, taken)) <= 2
+    assert sum(len(words) != int(words[0][1:]) + 1 for words in mixed if words) <= 2
+
+
 def test_empty_table(spark):
     assert mixing.mixed_documents(spark.createDataFrame([], SCHEMA)).count() == 0
