@@ -85,7 +85,7 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log probability of every document under word and word-pair counts of six sevenths of them."""
     docs, held_out = _table(spark, tables_dir, "documents").select("doc_id", "text"), _held_out(7, 2)
     words = lm_scoring.count_words(docs.where(~held_out))
-    model = lm_scoring.fit_frequent_model(docs.where(~held_out), words)
+    model = lm_scoring.fit_pair_model(docs.where(~held_out), words)
     return lm_scoring.score_documents(docs, words, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(words.tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
