@@ -16,8 +16,13 @@ LEAST_LANGUAGE_SCORE = 0.35
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a letter or of no known language; a missing language label becomes the predicted one."""
+    """Drop documents without a letter or of no known language; a missing language label becomes the predicted one.
+
+    If no document has a label, no language is known: all documents with a letter stay, without a label.
+    """
     model = language_id.train_language_model(docs)
+    if not model.labels:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     known = docs.withColumn("_language", language_id.language_column(model, F.col("text"))).where(
         (F.col("_language.lang_pred") != language_id.UNKNOWN) & (F.col("_language.score") >= LEAST_LANGUAGE_SCORE))
     return known.withColumn("lang", F.coalesce("lang", "_language.lang_pred")).select(*docs.columns)
