@@ -17,7 +17,8 @@ from subfunnel import workspace
 from subfunnel.functions import columns
 from subfunnel.operators import drift, profile, quality
 from subfunnel.plans import (
-    attribution, enrichment, mix, renewal_facts, renewal_run, renewals, runlog, validation, web_reports, winback,
+    attribution, code_paths, enrichment, mix, renewal_facts, renewal_run, renewals, retention, runlog, validation,
+    web_reports, winback,
 )
 from subfunnel.sources import loads, schemas, sinks
 from subfunnel.sources.tables import Tables, read_declared, stream_table
@@ -67,6 +68,11 @@ def winback_loyalty(spark: SparkSession, tables_dir: str) -> DataFrame:
     return winback.winback_loyalty(winback.winback_flags(t.subscriptions, BILLING_START, BILLING_AS_OF))
 
 
+def winback_product_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product lines that returning customers left and bought."""
+    return winback.winback_product_flows(Tables(spark, tables_dir).subscriptions, BILLING_START, BILLING_AS_OF)
+
+
 # ---------------------------------------------------------------------------
 # Web attribution
 
@@ -165,6 +171,18 @@ def daily_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return web_reports.daily_anomalies(_performance(Tables(spark, tables_dir)))
 
 
+def multi_touch_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New-purchase revenue per code when all codes of a visit share it, beside the ranked attribution's credit."""
+    t = Tables(spark, tables_dir)
+    return code_paths.multi_touch_revenue(t.sessions, t.purchases, t.code_ranking, WEB_LO, WEB_HI)
+
+
+def code_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each tracking code's way through the funnel stages."""
+    t = Tables(spark, tables_dir)
+    return code_paths.code_funnel(t.sessions, t.purchases, WEB_LO, WEB_HI)
+
+
 # ---------------------------------------------------------------------------
 # Renewals and fixed mix
 
@@ -258,6 +276,46 @@ def fixed_mix_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mix.fixed_mix_rate(_fixed_mix(spark, Tables(spark, tables_dir).subscriptions, workspace.new_database(spark)))
 
 
+def mix_adjusted_renewal_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Renewal rate per period at the baseline period's mix of families and regions."""
+    subs = Tables(spark, tables_dir).subscriptions
+    facts = _stored_bases(subs, workspace.new_database(spark))
+    return mix.mix_adjusted_rate(
+        mix.period_actuals(facts, _calendar(spark, subs)), mix.baseline_mix(facts, BASELINE_LO, BASELINE_HI))
+
+
+def renewal_retention_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Survival over successive renewals by month of purchase and family."""
+    return retention.retention_curve(Tables(spark, tables_dir).subscriptions, BILLING_START, BILLING_AS_OF)
+
+
+# The forecast learns from the year before the run date and looks at the expiries after it.
+FORECAST_PAST = (dt.date(2025, 1, 1), dt.date(2025, 12, 31))
+FORECAST_AS_OF = dt.date(2026, 3, 31)
+FORECAST_UNTIL = dt.date(2026, 8, 31)
+
+
+def renewal_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected renewals and receipts of coming expiries by month, family and term."""
+    base = renewals.cohort_base(Tables(spark, tables_dir).subscriptions, FORECAST_PAST[0], FORECAST_UNTIL)
+    return retention.renewal_forecast(base, *FORECAST_PAST, FORECAST_AS_OF, FORECAST_UNTIL)
+
+
+def renewal_receipt_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From expected to received amounts of expiring lines by month and family."""
+    return retention.receipt_bridge(Tables(spark, tables_dir).subscriptions, BILLING_START, BILLING_AS_OF)
+
+
+# Two quarters whose renewal rates are compared.
+CHANGE_PRIOR = (dt.date(2025, 1, 1), dt.date(2025, 3, 31))
+CHANGE_CURRENT = (dt.date(2026, 1, 1), dt.date(2026, 3, 31))
+
+
+def renewal_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each family and region adds to the change in renewal rate from one year's first quarter to the next."""
+    return retention.change_drivers(renewal_cohort_basis(spark, tables_dir), *CHANGE_PRIOR, *CHANGE_CURRENT)
+
+
 def _renewal_lookups(t: Tables) -> renewal_facts.Lookups:
     return renewal_facts.lookups(
         t.products, t.country_map, t.customer_history, t.customer_current, t.migrations,
@@ -524,7 +582,8 @@ def subline_derivation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customer_snapshot_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return enrichment.customer_snapshot_flags(
-        t.subscriptions, t.customer_history, t.customer_current, t.migrations, EXCLUDED_CUSTOMER, CURRENT_SOURCE
+        t.subscriptions, t.customer_history, t.customer_current, t.migrations, EXCLUDED_CUSTOMER, CURRENT_SOURCE,
+        BILLING_START, BILLING_AS_OF,
     )
 
 

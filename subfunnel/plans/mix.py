@@ -180,3 +180,33 @@ def fixed_mix_rate(mix: DataFrame) -> DataFrame:
     ).withColumn(
         "baseline_rate", F.try_divide(F.col("renewals").cast("double"), F.col("baseline_expiries").cast("double"))
     )
+
+
+def mix_adjusted_rate(actuals: DataFrame, baseline: DataFrame) -> DataFrame:
+    """Renewal rate per period with the family and region mix held at the baseline period, beside the actual rate.
+
+    Each (family, region) cell of a period counts with its expiries of the
+    baseline period, so two years compare by their rates alone: if all weighted
+    cells share one rate, that is the adjusted rate under any mix.  A cell
+    without baseline expiries weighs nothing; ``weight_covered`` tells which
+    share of the baseline's expiries the cells of the period stand for.
+    """
+    weighted = baseline.filter(F.col("baseline_expiries") > 0)
+    whole = weighted.groupBy("basis").agg(F.sum("baseline_expiries").alias("whole")).alias("t")
+    a, w = actuals.alias("a"), weighted.alias("w")
+    counts = F.col("a.expiries") > 0
+    weight = F.when(counts, F.col("w.baseline_expiries"))
+    rate = F.when(counts, F.coalesce("a.renewals", F.lit(0)) / F.col("a.expiries"))
+    key = ["grain", "period", "period_label", "basis"]
+    sums = a.join(w, [F.col(f"a.{k}") == F.col(f"w.{k}") for k in MIX_DIMENSIONS], "left").groupBy(
+        *[F.col(f"a.{k}") for k in key]
+    ).agg(
+        F.sum("a.renewals").alias("renewals"), F.sum("a.expiries").alias("expiries"),
+        F.sum(weight).alias("weight"), F.sum(weight * rate).alias("weighted_rates"),
+    ).alias("s")
+    return sums.join(whole, F.col("s.basis") == F.col("t.basis"), "left").select(
+        *[F.col(f"s.{k}") for k in key], "renewals", "expiries",
+        F.try_divide(F.col("renewals").cast("double"), F.col("expiries").cast("double")).alias("actual_rate"),
+        F.try_divide(F.col("weighted_rates"), F.col("weight").cast("double")).alias("mix_adjusted_rate"),
+        (F.coalesce("weight", F.lit(0)) / F.col("whole")).alias("weight_covered"),
+    )

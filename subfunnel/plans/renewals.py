@@ -139,7 +139,9 @@ def receipt_filter(start: dt.date, as_of: dt.date) -> Column:
 
 
 def receipt_measures() -> dict[str, Column]:
-    return {m: F.col(m) for m in RECEIPT_MEASURES}
+    """Per-bill renewal measures: bills of another purchase kind than Renewal, and missing amounts, add 0."""
+    renewed = F.col("renewal_purchase_kind") == "Renewal"
+    return {m: F.coalesce(F.when(renewed, F.col(m)), F.lit(0)) for m in RECEIPT_MEASURES}
 
 
 def cohort_base(subs: DataFrame, start: dt.date, as_of: dt.date) -> DataFrame:

@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Output flag and the hierarchy column it compares between cancellation and purchase.
@@ -180,3 +180,32 @@ def winback_loyalty(flags: DataFrame) -> DataFrame:
     return sums.select(
         "rebuys", *shares, (F.col("rebuys") - F.col("group_flag")).cast("bigint").alias("switched_group")
     )
+
+
+def winback_product_flows(subs: DataFrame, start: dt.date, as_of: dt.date, lo: int = 30, hi: int = 60) -> DataFrame:
+    """Which product lines win-back customers leave and which they return to, with the revenue of the new purchases.
+
+    Each returning purchase counts once and is credited to the latest matching
+    cancellation (the least product line among several of that day).  Both sides
+    meet as distinct customer days, so a customer with very many lines adds at
+    most one row a day; a date bucket in the key bounds the days compared.
+    """
+    eligible = eligible_lines(subs).filter("prior_customer_id IS NOT NULL AND family IS NOT NULL")
+    who, width = ["prior_customer_id", "family"], hi - lo + 1
+    epoch = F.lit(dt.date(1970, 1, 1))
+    left = eligible.filter(F.col("cancel_date").between(F.lit(start), F.lit(as_of - dt.timedelta(days=hi)))).groupBy(
+        *who, "cancel_date").agg(F.min(F.struct(F.col("prior_line").isNull().alias("unnamed"), "prior_line")).alias("line"))
+    buys = new_purchases(eligible, start, as_of).dropDuplicates(["prior_bill_id", "prior_line_number"]).select(
+        *who, "purchase_date", F.col("prior_line").alias("bought_line"), "prior_revenue")
+
+    def bucket(day: Column) -> Column:
+        return F.floor(F.datediff(day, epoch) / width)
+
+    days = buys.select(*who, "purchase_date").distinct().withColumn("bucket", F.explode(F.array_distinct(F.array(
+        bucket(F.date_sub("purchase_date", hi)), bucket(F.date_sub("purchase_date", lo))))))
+    band = F.datediff("purchase_date", "cancel_date").between(lo, hi)
+    credited = days.join(left.withColumn("bucket", bucket(F.col("cancel_date"))), [*who, "bucket"]).filter(band).groupBy(
+        *who, "purchase_date").agg(F.max_by("line.prior_line", "cancel_date").alias("left_line"))
+    flows = buys.join(credited, [*who, "purchase_date"]).groupBy("family", "left_line", "bought_line").agg(
+        F.count(F.lit(1)).alias("returns"), F.coalesce(F.sum("prior_revenue"), F.lit(0)).cast("decimal(28,2)").alias("revenue"))
+    return flows.withColumn("share", F.col("returns") / F.sum("returns").over(Window.partitionBy("family", "left_line")))

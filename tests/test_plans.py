@@ -36,7 +36,7 @@ def _plans(spark, tables_dir):
         "period_actuals": mix.period_actuals(stacked, jobs._calendar(spark, t.subscriptions)),
         "customer_snapshot_flags": enrichment.customer_snapshot_flags(
             t.subscriptions, t.customer_history, t.customer_current, t.migrations,
-            jobs.EXCLUDED_CUSTOMER, jobs.CURRENT_SOURCE,
+            jobs.EXCLUDED_CUSTOMER, jobs.CURRENT_SOURCE, start, as_of,
         ),
     }
 

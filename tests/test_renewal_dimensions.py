@@ -47,8 +47,10 @@ def test_wide_dimensions_follow_their_rules(spark):
     # Made-up country map with one code mapped to two subregions.
     country_map = _frame(spark, "country_map", schemas.COUNTRY_MAP, [("US", "North"), ("US", "South")])
     history = _frame(spark, "history", schemas.CUSTOMER_HISTORY, [
-        (7, D(2025, 1, 1), D(2025, 3, 10), True, 3, None, "x"),
-        (7, D(2025, 1, 1), D(2025, 3, 10), False, 5, None, "x"),
+        (7, D(2025, 1, 1), D(2025, 3, 10), True, 3, None, "Organic"),
+        (7, D(2025, 1, 1), D(2025, 3, 10), False, 5, None, "Organic"),
+        (8, D(2025, 1, 1), D(2025, 3, 10), True, 5, "test account", "Organic"),
+        (8, D(2025, 1, 1), D(2025, 3, 10), True, 5, None, "x"),
     ])
     current = _frame(spark, "current", schemas.CUSTOMER_CURRENT, [(7, True, "Organic"), (8, True, "Other")])
     migrations = _frame(spark, "migrations", schemas.MIGRATIONS, [(7, "r1", "F", 100, 1, "move")])
@@ -74,6 +76,7 @@ def test_wide_dimensions_follow_their_rules(spark):
     assert (other.region, other.customer_type) == ("Europe", "International Independent")
     assert other.subregion is None and other.fin_group is None and other.multi_product_current is None
     assert (other.migrated_customer, other.migrated_subscription) == ("Other", "Other")
+    assert (other.multi_product_hist, other.category_band) == (None, "Not 2+ Product")
 
     receipts = renewal_facts.receipt_base(subs, lk, D(2025, 1, 1), D(2025, 12, 31)).collect()
     assert len(receipts) == 1
