@@ -12,7 +12,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subfunnel.llm import curve_search, exact_search, html_text, language_id, line_dedup, lm_scoring, mixing, packing, quality, simhash
+from subfunnel.llm import (
+    curve_search, exact_search, filter_audit, html_text, language_id, line_dedup, lm_scoring, minhash, mixing, packing, prefix_tree,
+    quality, simhash,
+)
 
 NEIGHBOURS = 20
 QUERY_STEP = 20
@@ -93,3 +96,29 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approximate_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """About the 20 nearest vectors by inner product for every twentieth vector."""
     return curve_search.approximate_top_k(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % QUERY_STEP == 0, NEIGHBOURS)
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five quality filters remove at each step of all 120 orders, per language, with good and toxic documents lost."""
+    facts = filter_audit.failure_facts(_table(spark, tables_dir, "documents"), filter_audit.text_failures(F.col("text")))
+    labels = _table(spark, tables_dir, "labels").groupBy(F.col("doc_id").alias("id")).agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    counts = filter_audit.failure_counts(facts.join(labels, "id", "left"), copy_bit=4, marks=["good", "toxic"])
+    return filter_audit.audit_orders(counts, "ABCDE", ["good", "toxic"]).withColumnsRenamed(
+        {"removed_good": "good_lost", "removed_toxic": "toxic_lost"})
+
+
+def minhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate group of every document by shared shingles of four words, and whether it stays."""
+    groups = minhash.near_duplicate_groups(_table(spark, tables_dir, "documents"))
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def conversation_tree(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Prefix tree of the ``conversations`` with totals per node, and a digest of the conversations that end there."""
+    tree = prefix_tree.prefix_tree(turns, conversations)
+    digests = prefix_tree.digest_endings(tree.endings)
+    nobody = F.sha2(F.lit(""), 256)
+    return tree.nodes.join(digests, ["conv_id", "depth"], "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+        F.coalesce("digest", nobody).alias("ends_sha256"))
