@@ -87,10 +87,8 @@ def _shingles(text: Column, shingle_words: int) -> Column:
     return shingles(text)
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``pairs(a, b)`` whose full shingle sets share ``percent`` of their union."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = texts.join(wanted, "id", "left_semi").select("id", _shingles(F.col("text"), shingle_words).alias("shingles"))
     a, b = sets.toDF("a", "set_a"), sets.toDF("b", "set_b")
     shared = F.size(F.array_intersect("set_a", "set_b"))
     return pairs.join(a, "a").join(b, "b").where(
@@ -119,6 +117,8 @@ def near_duplicate_groups(docs: DataFrame, *, id_column: str = "doc_id", text_co
     shared = entries.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("band")
     # Buckets of at least two different sets; ``grp`` is the group a document is known to belong to.
     buckets = stored(entries.join(shared, "band").select("band", "id", "size", F.col("id").alias("grp"), F.lit(False).alias("done")))
+    # Full sets are kept only of documents that meet another one.
+    candidates = stored(rows.join(buckets.select("id").distinct(), "id", "left_semi").select("id", _shingles(F.col("text"), shingle_words)))
     first = buckets.groupBy("band").agg(F.min(F.struct("id", "size", "grp")).alias("centre")).select("band", "centre")
 
     groups, round_no = None, 0
@@ -126,7 +126,7 @@ def near_duplicate_groups(docs: DataFrame, *, id_column: str = "doc_id", text_co
         close = (F.col("size") * 100 >= F.col("centre.size") * percent) & (F.col("centre.size") * 100 >= F.col("size") * percent)
         pairs = stored(buckets.join(first, "band").where((F.col("grp") != F.col("centre.grp")) & close).select(
             F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct())
-        links = _confirmed(pairs, rows, shingle_words, percent)
+        links = _confirmed(pairs, candidates, percent)
         known = buckets.select("id", "grp").distinct()
         ga, gb = known.toDF("a", "grp_a"), known.toDF("b", "grp_b")
         merged = connected_components(links.join(ga, "a").join(gb, "b").select(F.col("grp_a").alias("a"), F.col("grp_b").alias("b")))
