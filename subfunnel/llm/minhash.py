@@ -16,6 +16,7 @@ from subfunnel.llm.storage import stored
 BIN_BITS = 7
 BINS = 1 << BIN_BITS
 BAND_ROWS = 4
+CENTRE_GROWTH = 8
 _MIX = (np.uint64(0xFF51AFD7ED558CCD), np.uint64(0xC4CEB9FE1A85EC53))
 _SHIFT = np.uint64(33)
 # Per empty bin, the order in which it looks for a filled one to copy; all texts share it.
@@ -106,7 +107,7 @@ def near_duplicate_groups(docs: DataFrame, *, id_column: str = "doc_id", text_co
     Candidates are documents with an equal band of their signatures; at a similarity of 0.8 two documents share none of 32
     bands once in 20 million times.  Equal sets are collapsed first.  A bucket's pairs form stars: its least document meets
     all others, and the links found merge most buckets into one group each.  Only documents outside the largest group of a
-    bucket become further centres, twice as many in each round, until every pair of a bucket is either in one group or
+    bucket become further centres, eight times as many in each round, until every pair of a bucket is either in one group or
     compared.  So a large bucket of near copies costs about as many pairs as it has members.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
@@ -124,7 +125,8 @@ def near_duplicate_groups(docs: DataFrame, *, id_column: str = "doc_id", text_co
     groups, round_no = None, 0
     while True:
         close = (F.col("size") * 100 >= F.col("centre.size") * percent) & (F.col("centre.size") * 100 >= F.col("size") * percent)
-        pairs = stored(buckets.join(first, "band").where((F.col("grp") != F.col("centre.grp")) & close).select(
+        # A former centre has met everyone in its bucket.
+        pairs = stored(buckets.where("NOT done").join(first, "band").where((F.col("grp") != F.col("centre.grp")) & close).select(
             F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct())
         links = _confirmed(pairs, candidates, percent)
         known = buckets.select("id", "grp").distinct()
@@ -146,7 +148,7 @@ def near_duplicate_groups(docs: DataFrame, *, id_column: str = "doc_id", text_co
         round_no += 1
         turn = Window.partitionBy("band").orderBy("id")
         outside = buckets.where((F.col("grp") != F.col("main")) & ~F.col("done"))
-        first = outside.withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= 2 ** round_no).select(
+        first = outside.withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= CENTRE_GROWTH ** round_no).select(
             "band", F.struct("id", "size", "grp").alias("centre"))
         buckets = buckets.drop("main")
 
