@@ -17,7 +17,7 @@ from subfunnel import workspace
 from subfunnel.functions import columns
 from subfunnel.operators import drift, profile, quality
 from subfunnel.plans import (
-    attribution, code_paths, enrichment, mix, renewal_facts, renewal_run, renewals, retention, runlog, validation,
+    attribution, code_paths, enrichment, history, mix, renewal_facts, renewal_run, renewals, retention, runlog, validation,
     web_reports, winback,
 )
 from subfunnel.sources import loads, schemas, sinks
@@ -316,6 +316,22 @@ def renewal_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retention.change_drivers(renewal_cohort_basis(spark, tables_dir), *CHANGE_PRIOR, *CHANGE_CURRENT)
 
 
+def renewal_history_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the renewal facts month by month; returns the ledger of finished months."""
+    db = workspace.new_database(spark)
+    facts = renewals.stacked_bases(Tables(spark, tables_dir).subscriptions, BILLING_START, BILLING_AS_OF)
+    return history.backfill(spark, facts, f"{db}.renewal_history", f"{db}.renewal_history_ledger", BILLING_START, BILLING_AS_OF)
+
+
+def renewal_facts_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the facts known at a mark, then bring them up to date; returns the dates whose figures changed."""
+    db = workspace.new_database(spark)
+    subs = read_declared(spark, tables_dir, "subscriptions")
+    target, state = f"{db}.renewal_facts", f"{db}.renewal_facts_mark"
+    history.refresh(spark, subs, target, state, BILLING_START, BILLING_AS_OF, MERGE_MARK)
+    return history.refresh(spark, subs, target, state, BILLING_START, BILLING_AS_OF, LOAD_UNTIL)
+
+
 def _renewal_lookups(t: Tables) -> renewal_facts.Lookups:
     return renewal_facts.lookups(
         t.products, t.country_map, t.customer_history, t.customer_current, t.migrations,
@@ -691,11 +707,16 @@ def subscriptions_incremental_load(spark: SparkSession, tables_dir: str) -> Data
 
 
 def archive_old_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Move old months of a bill-line table to an archive; returns every line with the side it is on."""
     db = workspace.new_database(spark)
-    subs = Tables(spark, tables_dir).subscriptions
-    marked = workspace.materialise(loads.archive_old_rows(subs, BILLING_AS_OF), f"{db}.subscriptions_marked")
-    loads.write_archive(marked, f"{db}.subscriptions_archive", f"{db}.subscriptions_kept")
-    return marked.select("prior_bill_id", "prior_line_number", "paid_through_date", "archived")
+    kept, archive = f"{db}.subscriptions_kept", f"{db}.subscriptions_archive"
+    lines = Tables(spark, tables_dir).subscriptions.withColumn(loads.MONTH_COLUMN, F.trunc("paid_through_date", "month"))
+    sinks.replace_table(lines, kept, partition_by=[loads.MONTH_COLUMN])
+    moved = loads.archive_months(spark, kept, archive, BILLING_AS_OF)
+    columns = ["prior_bill_id", "prior_line_number", "paid_through_date"]
+    sides = [(kept, False)] + ([(archive, True)] if moved else [])
+    parts = [spark.table(table).select(*columns, F.lit(archived).alias("archived")) for table, archived in sides]
+    return parts[0].unionByName(parts[1]) if moved else parts[0]
 
 
 def step_count_drift(spark: SparkSession, tables_dir: str) -> DataFrame:

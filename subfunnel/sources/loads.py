@@ -5,8 +5,7 @@
   only the partitions it touches, safe to rerun after a stop.
 * :func:`load_incremental` -- append rows that arrived after a stored
   high-water mark, then advance the mark.
-* :func:`archive_old_rows` -- split rows into kept and archived at a month
-  boundary.
+* :func:`archive_months` -- move whole months before a boundary to an archive.
 
 Bill lines are partitioned by paid-through month, so a merge or an archive
 rewrites whole months and leaves the rest of the table alone.
@@ -73,6 +72,7 @@ def upsert_by_key(
     pending = _pending_merge(spark, state_table)
     if pending is not None:
         _publish_merge(spark, target, partition_col, pending, state_table)
+        _drop_staging(spark, pending)
 
     staging = f"{target}_merge_{uuid.uuid4().hex[:8]}"
     one_per_key = changes.dropDuplicates(list(keys)).withColumn(partition_col, partition_expr)
@@ -86,9 +86,13 @@ def upsert_by_key(
     workspace.materialise(kept.select(*current.columns).unionByName(one_per_key.select(*current.columns)), staging)
     _record(spark, state_table, staging, "staged")
     _publish_merge(spark, target, partition_col, staging, state_table)
+    _drop_staging(spark, staging)
+    return spark.table(target)
+
+
+def _drop_staging(spark: SparkSession, staging: str) -> None:
     for table in (staging, f"{staging}_partitions"):
         spark.sql(f"DROP TABLE {table}")
-    return spark.table(target)
 
 
 def _in_partitions(column: str, values: Sequence) -> Column:
@@ -180,15 +184,37 @@ def load_incremental(
     return loaded
 
 
-def archive_old_rows(
-    df: DataFrame, as_of: dt.date, months: int = 36, date_col: str = "paid_through_date"
-) -> DataFrame:
-    """Each row with ``archived`` true when its date is before the first of ``as_of``'s month minus ``months``."""
-    boundary = F.add_months(F.trunc(F.lit(as_of), "month"), -months)
-    return df.withColumn("archived", F.coalesce(F.col(date_col) < boundary, F.lit(False)))
+def archive_boundary(as_of: dt.date, months: int = 36) -> dt.date:
+    """The first of ``as_of``'s month, ``months`` months back; older rows are archived."""
+    month = as_of.year * 12 + as_of.month - 1 - months
+    return dt.date(month // 12, month % 12 + 1, 1)
+
 
+def archive_months(
+    spark: SparkSession, table: str, archive_table: str, as_of: dt.date, months: int = 36, partition_col: str = MONTH_COLUMN
+) -> list[dt.date]:
+    """Move the whole months before the boundary from the month-partitioned ``table`` to ``archive_table``.
 
-def write_archive(marked: DataFrame, archive_table: str, kept_table: str) -> None:
-    """Write archived rows to the archive table and rewrite the kept rows."""
-    sinks.replace_table(marked.filter("archived").drop("archived"), archive_table)
-    sinks.replace_table(marked.filter(~F.col("archived")).drop("archived"), kept_table)
+    The boundary is the first of a month, so no month is split: later months are neither read nor rewritten.  Old months
+    are overwritten in the archive before they leave the table, so a run that stopped in between is repeated without
+    lost or doubled rows.  A month that gets late rows after it was archived is merged with what the archive holds.
+    Returns the months moved.
+    """
+    boundary = archive_boundary(as_of, months)
+    old = sorted(m for m in sinks.partition_dates(spark, table, partition_col) if m < boundary)
+    if not old:
+        return []
+    rows = spark.table(table).filter(F.col(partition_col).isin(old))
+    if not sinks.table_exists(spark, archive_table):
+        spark.table(table).limit(0).write.partitionBy(partition_col).saveAsTable(archive_table)
+    known = sinks.partition_dates(spark, archive_table, partition_col) & set(old)
+    merged = f"{archive_table}_merged_{uuid.uuid4().hex[:8]}"
+    if known:
+        # A stopped run left the same rows in both tables; late rows are in the table alone.
+        archived = spark.table(archive_table).filter(F.col(partition_col).isin(sorted(known)))
+        rows = workspace.materialise(archived.unionByName(rows.exceptAll(archived)), merged)
+    sinks.overwrite_partitions(rows.hint("rebalance", F.col(partition_col)), archive_table)
+    sinks.drop_partitions(spark, table, partition_col, old)
+    if known:
+        spark.sql(f"DROP TABLE {merged}")
+    return old

@@ -2,8 +2,9 @@
 
 Targets are named catalog tables; Spark owns their files.  Replacing a date
 range is done in steps that are each safe to repeat: the recomputation is
-staged first, then the range's partitions are dropped, then the staged rows
-are appended.  A rerun after a stop at any point converges to the same table.
+staged first, then the dates with staged rows are overwritten, then the other
+dates of the range are dropped.  A rerun after a stop at any point converges to
+the same table.
 """
 
 from __future__ import annotations
@@ -135,25 +136,41 @@ def drop_partitions(spark: SparkSession, table: str, column: str, values: Sequen
     spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
 
 
+def overwrite_partitions(df: DataFrame, table: str) -> None:
+    """Replace the partitions of ``table`` that ``df`` has rows for, and no others.
+
+    The new files of a partition are complete before they take the place of the old ones.
+    """
+    spark, mode = df.sparkSession, "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(mode)
+    spark.conf.set(mode, "dynamic")
+    try:
+        df.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(mode, before)
+
+
 def replace_date_range(
     staged: DataFrame, table: str, column: str, lo: dt.date, hi: dt.date
 ) -> DataFrame:
     """Replace every date of ``[lo, hi]`` in the date-partitioned ``table`` with ``staged``.
 
     ``staged`` must already be materialised (a scan of a written table), so
-    the target is touched only once the recomputation exists.  Dates of the
-    range without staged rows end up absent from the target.
+    the target is touched only once the recomputation exists.  Dates with
+    staged rows are overwritten in place, so readers always find them; dates of
+    the range without any are dropped afterwards.
     """
     spark = staged.sparkSession
-    days = [lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
     in_range = staged.filter(F.col(column).between(F.lit(lo), F.lit(hi)))
     if not table_exists(spark, table):
         in_range.write.partitionBy(column).saveAsTable(table)
         return spark.table(table)
-    drop_partitions(spark, table, column, days)
-    cols = spark.table(table).columns
-    # Few files for each date; a date with very many rows is written by several tasks.
-    in_range.hint("rebalance", F.col(column)).select(*cols).write.insertInto(table)
+    filled = {r[0] for r in in_range.select(column).distinct().collect()}
+    if filled:
+        # Few files for each date; a date with very many rows is written by several tasks.
+        overwrite_partitions(in_range.hint("rebalance", F.col(column)), table)
+    emptied = {d for d in partition_dates(spark, table, column) if lo <= d <= hi} - filled
+    drop_partitions(spark, table, column, sorted(emptied))
     return spark.table(table)
 
 
