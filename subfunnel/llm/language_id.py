@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from subfunnel.llm import byte_gru
 
 UNKNOWN = "und"
+# Letters, and signs such as fractions that only count as part of a word.
 LETTER = re.compile(r"[^\W\d_]")
 TEXTS_AT_ONCE = 500
 
@@ -56,7 +57,7 @@ def train_language_model(labelled: DataFrame, *, text_column: str = "text", labe
 
 def predict(model: LanguageModel, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
     """Language and its pooled probability for each whole text."""
-    known = [bool(t and LETTER.search(t)) for t in texts]
+    known = [any(sign[0].isalpha() for sign in LETTER.finditer(t or "")) for t in texts]
     if not model.labels:
         return [UNKNOWN] * len(texts), np.zeros(len(texts))
     pooled = byte_gru.pooled_probabilities(model.network, [t.encode() if k else b"" for t, k in zip(texts, known)])

@@ -54,7 +54,8 @@ class WordTokenizer:
         parts, encoded = self.parts, []
         for word in words:
             letters = word.rstrip(CLOSING_SIGNS)
-            pair = (letters, word[len(letters) :]) if letters.isalpha() else (word, "")
+            # Some letters become a letter and an accent in lower case, which the tokenizer joins to the signs after it.
+            pair = (letters, word[len(letters) :]) if letters.lower().isalpha() else (word, "")
             for part in pair:
                 if part not in parts:
                     parts[part] = self._encode_part(part)

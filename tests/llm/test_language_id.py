@@ -32,6 +32,13 @@ def test_nothing_to_learn_from(spark):
     assert language_id.identify_languages(one, model).first()["lang_pred"] == "und"
 
 
+def test_fractions_and_numerals_are_no_letters():
+    network = byte_gru.new_network(4, 2, 1)
+    labels, scores = language_id.predict(language_id.LanguageModel(["en", "fr"], network), ["½ ² ①", "½ a", None])
+    assert labels[0] == labels[2] == "und" != labels[1]
+    assert scores[0] == scores[2] == 0
+
+
 def test_backpropagation_matches_numeric_gradients():
     rng = np.random.default_rng(0)
     x, net = rng.integers(1, 5, (6, 3)), byte_gru.new_network(4, 2, 1)

@@ -15,7 +15,7 @@ def test_pieces_hold_every_token_once(spark):
     word = lambda: "".join(rng.choices("abcdé.!ü", k=rng.randint(1, 9)))
     texts = [" ".join(word() for _ in range(rng.choice((0, 3, 40, 600)))) for _ in range(300)]
     texts += [None, "", " \n\t ", "x" * 30_000, "a<|endoftext|>b", "é e ́ I'll don't", "one two. " * 9000]
-    texts += ["ÀÉß ÇA, ªº µ Ÿ İx ΑΣ ÿ. Œuvre ÑANDÚ!! it's. IT'S 12ab, e\u0301t\u00e9. \ufb01n.", "<|ENDOFTEXT|> THE END.", "é.### a|b the|"]
+    texts += ["ÀÉß ÇA, ªº µ Ÿ İx ΑΣ ÿ. Œuvre ÑANDÚ!! it's. IT'S 12ab, e\u0301t\u00e9. \ufb01n.", "<|ENDOFTEXT|> THE END.", "é.### a|b the|", "İ. İ, xİ! İİ."]
     rows = [(i, t, "x") for i, t in enumerate(texts)]
     pieces = packing.pack_documents(spark.createDataFrame(rows, "doc_id long, text string, length string").coalesce(1), PATH).collect()
     plain = Tokenizer.from_file(PATH)
