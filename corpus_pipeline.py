@@ -34,10 +34,14 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the least id of each near-duplicate group, and all documents without an id."""
+    """Keep the document with the least id of each near-duplicate group, and all documents without an id.
+
+    Of rows that share an id and text one stays; different texts under one id all stay if one of them does.
+    """
     kept = simhash.near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
     unnamed = docs.where("doc_id IS NULL")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns).unionByName(unnamed)
+    distinct = docs.join(kept, "doc_id", "left_semi").withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"])
+    return distinct.select(*docs.columns).unionByName(unnamed)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
