@@ -37,7 +37,3 @@ def split_codes(c: str | Column, sep: str = CODE_SEPARATOR) -> Column:
 def wrapped(c: str | Column, sep: str = CODE_SEPARATOR) -> Column:
     """The list with a separator on both ends; NULL counts as an empty list."""
     return F.concat(F.lit(sep), F.coalesce(col(c), F.lit("")), F.lit(sep))
-
-
-def has_wildcard(code: str) -> bool:
-    return "_" in code or "%" in code

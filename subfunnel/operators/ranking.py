@@ -41,12 +41,3 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, position: str = "posit
     """
     best = df.orderBy(*order).limit(k)
     return best.withColumn(position, F.row_number().over(Window.orderBy(*order)).cast("int"))
-
-
-def least_by_group(df: DataFrame, keys: Sequence[str], order: Column, name: str) -> DataFrame:
-    """Per group of ``keys``, the least value of the struct ``order``.
-
-    An aggregate rather than a window: partial minima are computed before the
-    shuffle, so one group holding many rows costs no more than any other.
-    """
-    return df.groupBy(*keys).agg(F.min(order).alias(name))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from subfunnel.functions import codes as C
 from subfunnel.functions.columns import PLAN_TYPES, classify_payment, plan_type, product_term
-from subfunnel.operators.joins import BROADCAST_ROW_LIMIT, checked_broadcast, is_small, join_effective_dated
+from subfunnel.operators.joins import checked_broadcast, join_effective_dated
 from subfunnel.operators.ranking import global_row_number
 
 SESSION_KEY = ["session_id", "activity_date"]
@@ -199,105 +199,41 @@ def attribute_exact(session_rows: DataFrame, purchase_rows: DataFrame, ranking:
     return _combine(keys, order_codes(purchase_rows), _exact_best(session_rows, ranking))
 
 
-# Wildcard codes evaluated as per-row expressions up to this many; beyond it
-# they are matched with a broadcast pattern join.
-WILDCARD_EXPRESSION_LIMIT = 200
-
-
-def _token_code(code: Column, sep: str) -> Column:
-    """True for codes whose every LIKE match in a wrapped list is one whole token.
-
-    Such a code has no ``%``, no escape character, no character of the
-    separator, and no run of wildcards as long as the separator (the only way a
-    fixed-length pattern could cover a separator).
-    """
-    cond = ~code.contains("%") & ~code.contains("\\") & ~code.contains("_" * len(sep))
-    for ch in set(sep):
-        cond = cond & ~code.contains(ch)
-    return cond
-
-
-def _plain_list_row(sep: str) -> Column:
-    """True when no list holds a separator character outside a whole separator."""
-    cond = None
-    for _, column in C.FUNNEL_LISTS:
-        rest = F.replace(F.coalesce(F.col(column), F.lit("")), F.lit(sep), F.lit(""))
-        term = None
-        for ch in set(sep):
-            t = ~rest.contains(ch)
-            term = t if term is None else term & t
-        cond = term if cond is None else cond & term
-    return cond
+# Width, in the index of codes, of a code that matches texts of any width.
+ANY_WIDTH = -1
 
 
 def _like_best(session_rows: DataFrame, ranking: DataFrame, sep: str) -> DataFrame:
     """Best-ranked code per session-day under pattern matching of the wrapped lists.
 
-    A ranked code ``c`` is found in list ``L`` when ``sep + L + sep`` matches
-    ``'%' + sep + c + sep + '%'``.  For a code that can only match whole tokens
-    (see :func:`_token_code`) on a list whose separators are the only
-    separator characters, that is: some token has the code's length and
-    matches it, ``_`` standing for any one character.  Those pairs come from an
-    equi-join of tokens and codes on (length, literal prefix before the first
-    wildcard), checked with LIKE.  Every other code, and every other list, is
-    tested with LIKE against the wrapped lists directly.
+    A ranked code ``c`` is found in list ``L`` when ``sep + L + sep`` matches ``'%' + sep + c + sep + '%'``: between two separators
+    stands a text that ``c`` matches.  Without ``%`` that text is as wide as the code, and in any case it starts with the
+    code's literal part before the first wildcard.  Width and literal start are the index: texts and codes meet in an
+    equi-join on them, and only such candidates are tested with LIKE.
     """
-    lists = session_rows.select(*SESSION_KEY, *[c for _, c in C.FUNNEL_LISTS]).distinct()
-    plain_rows = lists.filter(_plain_list_row(sep))
-    odd_rows = lists.filter(~_plain_list_row(sep))
-    codes = ranking.select("code", "rank")
-    token_codes = codes.filter(_token_code(F.col("code"), sep)).withColumn(
-        "prefix_len", F.when(F.locate("_", F.col("code")) == 0, F.length("code")).otherwise(F.locate("_", F.col("code")) - 1)
-    )
-    scan_codes = codes.filter(~_token_code(F.col("code"), sep))
-
-    # Prefix lengths in use are bounded by the code lengths; tokens are keyed once per length in use.
-    prefix_lens = sorted({r[0] for r in token_codes.select("prefix_len").distinct().collect()})
-    points = touchpoints(plain_rows, sep).select(*SESSION_KEY, F.col("code").alias("token")).distinct()
-    keyed = points.select(
-        *SESSION_KEY, "token",
-        F.explode(F.array(*[F.lit(n) for n in prefix_lens]) if prefix_lens else F.array().cast("array<int>")).alias("prefix_len"),
-    ).withColumn("prefix", F.substring("token", 1, F.col("prefix_len"))).withColumn("len", F.length("token"))
-    tc = checked_broadcast(
-        token_codes.select("code", "rank", "prefix_len", F.substring("code", 1, F.col("prefix_len")).alias("prefix"),
-                           F.length("code").alias("len"))
-    )
-    token_hits = keyed.join(tc, ["len", "prefix_len", "prefix"]).filter(F.like(F.col("token"), F.col("code"))).select(
-        *SESSION_KEY, F.struct("rank", "code").alias("best")
-    )
-
-    wrapped = [C.wrapped(c, sep) for _, c in C.FUNNEL_LISTS]
-
-    def found(pattern: Column) -> Column:
-        cond = None
-        for w in wrapped:
-            term = F.like(w, pattern)
-            cond = term if cond is None else cond | term
-        return cond
-
-    def scanned(rows: DataFrame, cands: DataFrame) -> DataFrame:
-        if is_small(cands, WILDCARD_EXPRESSION_LIMIT):
-            # The bound was just checked, so these codes fit in one expression of literal patterns.
-            pairs = sorted((r["rank"], r["code"]) for r in cands.collect())
-            if not pairs:
-                return rows.select(*SESSION_KEY, F.lit(None).cast("struct<rank:int,code:string>").alias("best"))
-            expr = None
-            for rank, code in pairs:
-                value = F.struct(F.lit(rank).alias("rank"), F.lit(code).alias("code"))
-                hit = found(F.lit(f"%{sep}{code}{sep}%"))
-                expr = F.when(hit, value) if expr is None else expr.when(hit, value)
-            return rows.select(*SESSION_KEY, expr.alias("best"))
-        ck = checked_broadcast(cands, BROADCAST_ROW_LIMIT).alias("w")
-        pattern = F.concat(F.lit(f"%{sep}"), F.col("w.code"), F.lit(f"{sep}%"))
-        return rows.join(ck, found(pattern), "inner").select(
-            *SESSION_KEY, F.struct(F.col("w.rank").alias("rank"), F.col("w.code").alias("code")).alias("best")
-        )
-
-    found_rows = token_hits.unionByName(scanned(plain_rows, scan_codes)).unionByName(scanned(odd_rows, codes))
+    start = F.regexp_extract("code", r"^[^_%\\]*", 0)
+    fixed = ~F.col("code").contains("%") & ~F.col("code").contains("\\")
+    codes = ranking.select("code", "rank", start.alias("start"), F.when(fixed, F.length("code")).otherwise(ANY_WIDTH).alias("width"))
+    # As many values as codes have lengths.
+    shapes = codes.select("width", F.length("start")).distinct().collect()
+    widths, lengths = sorted({w for w, _ in shapes}), sorted({n for _, n in shapes})
+    longest = max([*widths, *lengths], default=0) + len(sep)
+    after_separators = f"(?s)(?={C.literal_regex(sep)}(.{{0,{longest}}}))"
+    lists = session_rows.select(*SESSION_KEY, F.explode(F.array_distinct(F.array(*[C.wrapped(c, sep) for _, c in C.FUNNEL_LISTS]))).alias("list"))
+    texts = lists.distinct().select(
+        *SESSION_KEY, "list", F.explode(F.array_distinct(F.regexp_extract_all("list", F.lit(after_separators), 1))).alias("text"))
+    # A text has a width if another separator follows there.
+    fits = [F.lit(w) if w == ANY_WIDTH else F.when(F.substring("text", w + 1, len(sep)) == sep, F.lit(w)) for w in widths or [ANY_WIDTH]]
+    keyed = texts.select(*SESSION_KEY, "list", "text", F.explode(F.array_compact(F.array(*fits))).alias("width")).select(
+        "*", F.explode(F.array_distinct(F.array(*[F.substring("text", 1, n) for n in lengths or [0]]))).alias("start"))
+    pattern = F.concat(F.lit(f"%{sep}"), F.col("code"), F.lit(f"{sep}%"))
+    found = F.when(F.col("width") == ANY_WIDTH, F.like(F.col("list"), pattern)).otherwise(
+        F.like(F.substr("text", F.lit(1), F.col("width")), F.col("code")))
     return (
-        found_rows.filter(F.col("best").isNotNull())
+        keyed.join(checked_broadcast(codes), ["width", "start"])
+        .filter(found)
         .groupBy(*SESSION_KEY)
-        .agg(F.min("best").alias("best"))
+        .agg(F.min(F.struct("rank", "code")).alias("best"))
         .select(*SESSION_KEY, F.col("best.code").alias("ranked_code"))
     )
 

@@ -45,9 +45,9 @@ from subfunnel.plans import renewals
 from subfunnel.plans.enrichment import MIGRATED_CUSTOMER, MIGRATED_SUBSCRIPTION, OTHER, subline_derivation
 from subfunnel.sources.sinks import conform_schema
 
-# Customer pillar labels of the flags pillar_1 .. pillar_5, in priority order,
-# and the label of a line with none of them set.
-PILLAR_LABELS = ["International Independent", "US Independents", "Investors", "Partners", "Commerce"]
+# Labels of the flags pillar_1 .. pillar_5, in priority order, unless a report names them otherwise, and the label of a
+# line with none of them set.
+PILLAR_LABELS = [f"Pillar {i}" for i in range(1, 6)]
 NO_PILLAR = "Not Evaluated"
 
 WIDE_DIMENSIONS = [
@@ -110,6 +110,7 @@ class Lookups:
     customers: DataFrame
     migrated_lines: DataFrame
     excluded_customer: int
+    pillar_labels: Sequence[str]
 
 
 def lookups(
@@ -121,6 +122,7 @@ def lookups(
     excluded_customer: int,
     current_source: str,
     migration_kinds: Sequence[str] | None = None,
+    pillar_labels: Sequence[str] = PILLAR_LABELS,
 ) -> Lookups:
     """Reduce the dimension inputs to one row per join key.
 
@@ -160,7 +162,7 @@ def lookups(
     # aggregates that grow with the business, so they are left to adaptive
     # execution, which broadcasts them only when their measured size is small.
     return Lookups(checked_broadcast(prod), checked_broadcast(subregions), snapshots, customers, lines,
-                   excluded_customer)
+                   excluded_customer, pillar_labels)
 
 
 def _joined(rows: DataFrame, side: str, lk: Lookups) -> DataFrame:
@@ -199,7 +201,7 @@ def _dimensions(side: str, lk: Lookups, ignore_type: str | None = None) -> list[
         F.col("prior_customer_id") != F.lit(lk.excluded_customer)
     )
     out = {
-        "pillar": first_true_label([(c(f"pillar_{i + 1}"), label) for i, label in enumerate(PILLAR_LABELS)], NO_PILLAR),
+        "pillar": first_true_label([(c(f"pillar_{i + 1}"), label) for i, label in enumerate(lk.pillar_labels)], NO_PILLAR),
         "region": impute_region(c("region"), ctype),
         "subregion": F.col("l_subregion"),
         "country": c("country"),

@@ -39,10 +39,6 @@ def freshness_row(df: DataFrame, dataset: str, date_col: str, now: dt.datetime,
     )
 
 
-def log_freshness(df: DataFrame, log_table: str, dataset: str, date_col: str, now: dt.datetime, zone: str = REPORTING_ZONE) -> DataFrame:
-    """Append the freshness row of ``df`` to the run log table."""
-    return sinks.append_rows(freshness_row(df, dataset, date_col, now, zone).select(*LOG_COLUMNS), log_table)
-
 
 def reset_expected_date(run_log: DataFrame, dataset: str, today: dt.date) -> DataFrame:
     """The run log with ``expected_date`` set to yesterday on the rows of ``dataset``."""

@@ -1,5 +1,6 @@
 from decimal import Decimal
 import os
+import re
 import datetime as dt
 
 import pytest
@@ -91,3 +92,21 @@ def test_ranking_ties_and_unit_order(spark):
     ranked = attribution.code_ranking(purchases, dt.date(2026, 1, 1), dt.date(2026, 1, 2))
     assert dict(ranked.dtypes)["revenue"] == "decimal(28,2)"
     assert [r["code"] for r in ranked.orderBy("rank").collect()] == ["a", "b", "c", "e", "d"]
+
+
+def test_patterns_find_what_like_finds_in_the_whole_list(spark):
+    # Made-up codes and lists: wildcards at any place, separators inside codes, stray separator characters in lists.
+    codes = ["a_c", "abc", "%z", "q%", "a|~|b", "_____", "x_|", "", "n%m%o", "~", "__|~|b"]
+    lists = ["abc", "abc|~|b", "a|~|b", "aXc|~|xyz", "qrs", "xy||~|", "|~|", "", None, "abcd", "n1m|~|2o", "|~|~|~|", "12|~|b|~|~", "a\nc"]
+    ranking = spark.createDataFrame([(c, i) for i, c in enumerate(codes)], "code string, rank int")
+    rows = spark.createDataFrame([(str(i), dt.date(2026, 1, 1), None, x, None, None, None) for i, x in enumerate(lists)],
+                                 "session_id string, activity_date date, payment_codes string, checkout_codes string,"
+                                 " cart_codes string, click_codes string, impression_codes string")
+    got = {int(r.session_id): r.ranked_code for r in attribution._like_best(rows, ranking, "|~|").collect()}
+    want = {}
+    for i, text in enumerate(lists):
+        for code in reversed(codes):
+            pattern = "".join({"_": ".", "%": ".*"}.get(ch, re.escape(ch)) for ch in f"%|~|{code}|~|%")
+            if any(re.fullmatch(pattern, f"|~|{x}|~|", re.S) for x in (text or "", "")):
+                want[i] = code
+    assert got == want

@@ -31,6 +31,9 @@ def _plans(spark, tables_dir):
         "ranked_attribution": attribution.ranked_attribution(
             t.sessions, t.purchases, t.code_ranking, jobs.WEB_LO, jobs.WEB_HI
         ),
+        "pattern_attribution": attribution.ranked_attribution(
+            t.sessions, t.purchases, t.code_ranking, jobs.WEB_LO, jobs.WEB_HI, match="like"
+        ),
         "stacked_bases": stacked,
         "wide_facts": wide,
         "period_actuals": mix.period_actuals(stacked, jobs._calendar(spark, t.subscriptions)),
@@ -48,7 +51,7 @@ def plans(spark, sf0001):
 
 @pytest.mark.parametrize(
     "name",
-    ["winback_flags", "site_performance", "ranked_attribution", "stacked_bases", "wide_facts", "period_actuals",
+    ["winback_flags", "site_performance", "ranked_attribution", "pattern_attribution", "stacked_bases", "wide_facts", "period_actuals",
      "customer_snapshot_flags"],
 )
 def test_no_python_and_no_cartesian_product(plans, name):

@@ -3,7 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
-from subfunnel.plans import renewal_facts
+from subfunnel.plans import renewal_facts, renewals
 from subfunnel.sources import schemas
 
 D = dt.date
@@ -54,12 +54,13 @@ def test_wide_dimensions_follow_their_rules(spark):
     ])
     current = _frame(spark, "current", schemas.CUSTOMER_CURRENT, [(7, True, "Organic"), (8, True, "Other")])
     migrations = _frame(spark, "migrations", schemas.MIGRATIONS, [(7, "r1", "F", 100, 1, "move")])
-    lk = renewal_facts.lookups(products, country_map, history, current, migrations, 999, "Organic")
+    lk = renewal_facts.lookups(products, country_map, history, current, migrations, 999, "Organic",
+                               pillar_labels=["One", "Two", "Three", "Four", "Five"])
 
     bases = renewal_facts.expiry_bases(subs, lk, D(2025, 1, 1), D(2025, 12, 31))
     got = {(r.kind, r.bill_date, r.family, r.expiry_qty): r for r in bases.collect()}
     cohort = got[("cohort", D(2025, 3, 10), "F", 1)]
-    assert cohort.pillar == "US Independents"
+    assert cohort.pillar == "Two"
     assert (cohort.region, cohort.customer_type) == ("United States", "Partner")
     assert (cohort.term_unit, cohort.term_qty) == ("Month", 6)
     assert cohort.first_expiry is True and cohort.has_revenue is True and cohort.timing == "Early"
@@ -83,3 +84,13 @@ def test_wide_dimensions_follow_their_rules(spark):
     r = receipts[0]
     assert (r.bill_date, r.customer_type, r.term_unit, r.timing) == (D(2025, 3, 12), "US Independent", "Year", "Same Month")
     assert r.renewal_revenue == Decimal("8.00") and r.category_band == "Not 2+ Product"
+
+
+def test_bills_of_another_purchase_kind_add_nothing(spark):
+    # Made-up renewal bills of one day: two count, the others only show that their dimensions occur.
+    bill = dict(renewal_date=D(2025, 3, 12), renewal_revenue=Decimal("8.00"), renewal_qty=1)
+    lines = [_line(**bill, family=f, renewal_purchase_kind=k) for f, k in (("F", "Renewal"), ("F", "Upgrade"), ("F", None), ("G", "renewal"))]
+    lines.append(_line(**bill | dict(renewal_qty=None), family="F", renewal_purchase_kind="Renewal"))
+    subs = spark.createDataFrame(lines, schemas.struct_type(schemas.SUBSCRIPTIONS))
+    base = renewals.receipt_base(subs, D(2025, 1, 1), D(2025, 12, 31)).collect()
+    assert {r.family: (r.renewal_qty, r.renewal_revenue, r.renewal_receipt) for r in base} == {"F": (1, 16, 0), "G": (0, 0, 0)}
