@@ -129,17 +129,20 @@ def near_duplicate_groups(docs: DataFrame, *, id_column: str = "doc_id", text_co
     entries = sets.select("id", "size", F.explode("bands").alias("band"))
     shared = entries.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("band")
     # Buckets of at least two different sets; ``grp`` is the group a document is known to belong to.
-    buckets = stored(entries.join(shared, "band").select("band", "id", "size", F.col("size").alias("common"), F.col("id").alias("grp"), F.lit(False).alias("done")))
+    buckets = stored(entries.join(shared, "band").select("band", "id", "size", F.col("size").alias("common"), F.col("id").alias("grp"), F.lit(False).alias("done"),
+                                                            F.lit(None).cast("array<bigint>").alias("bands")))
     # Full sets are kept only of documents that meet another one.
     candidates = stored(rows.join(buckets.select("id").distinct(), "id", "left_semi").select("id", _shingles(F.col("text"), shingle_words)))
-    first = buckets.groupBy("band").agg(F.min(F.struct("id", "size", "common", "grp")).alias("centre")).select("band", "centre")
+    first = buckets.groupBy("band").agg(F.min(F.struct("id", "size", "common", "grp", "bands")).alias("centre")).select("band", "centre")
 
     groups, round_no = None, 0
     while True:
         most = F.least("common", "centre.common")
         close = most * 100 >= (F.col("size") + F.col("centre.size") - most) * percent
+        # Two documents are compared in the first bucket that they share; once that one is closed, their case is decided.
+        here = F.col("bands").isNull() | (F.array_min(F.array_intersect("bands", "centre.bands")) == F.col("band"))
         # A former centre has met everyone in its bucket.
-        pairs = stored(buckets.where("NOT done").join(first, "band").where((F.col("grp") != F.col("centre.grp")) & close).select(
+        pairs = stored(buckets.where("NOT done").join(first, "band").where((F.col("grp") != F.col("centre.grp")) & close & here).select(
             F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct())
         links = _confirmed(pairs, candidates, percent)
         known = buckets.select("id", "grp").distinct()
@@ -151,7 +154,7 @@ def near_duplicate_groups(docs: DataFrame, *, id_column: str = "doc_id", text_co
                 merged.join(groups, "node", "left_anti")))
         centres = first.select("band", F.col("centre.id").alias("id"), F.lit(True).alias("was_centre"))
         moved = buckets.join(merged.toDF("grp", "larger"), "grp", "left").join(centres, ["band", "id"], "left").select(
-            "band", "id", "size", "common", F.coalesce("larger", "grp").alias("grp"), (F.col("done") | F.col("was_centre").isNotNull()).alias("done"))
+            "band", "id", "size", "common", "bands", F.coalesce("larger", "grp").alias("grp"), (F.col("done") | F.col("was_centre").isNotNull()).alias("done"))
         sizes = moved.groupBy("band", "grp").agg(F.count(F.lit(1)).alias("members"), F.count_if(~F.col("done")).alias("fresh"))
         largest = F.struct("members", "grp")
         left = sizes.groupBy("band").agg(F.max_by("grp", largest).alias("main"), (F.sum("fresh") - F.max_by("fresh", largest)).alias("outside"))
@@ -159,12 +162,12 @@ def near_duplicate_groups(docs: DataFrame, *, id_column: str = "doc_id", text_co
         if buckets.isEmpty():
             break
         if round_no == 0:
-            buckets = stored(_with_common(buckets, candidates))
+            buckets = stored(_with_common(buckets, candidates).drop("bands").join(sets.select("id", "bands"), "id"))
         round_no += 1
         turn = Window.partitionBy("band").orderBy("id")
         outside = buckets.where((F.col("grp") != F.col("main")) & ~F.col("done"))
         first = outside.withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= CENTRE_GROWTH ** round_no).select(
-            "band", F.struct("id", "size", "common", "grp").alias("centre"))
+            "band", F.struct("id", "size", "common", "grp", "bands").alias("centre"))
         buckets = buckets.drop("main")
 
     named = sets.join(groups, F.col("id") == F.col("node"), "left").select("digest", F.coalesce("component", "id").alias("component_id"))
