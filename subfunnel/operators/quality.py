@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,11 +45,7 @@ def warn_above(limit: float) -> Callable[[Column], Column]:
     return lambda v: F.when(v > F.lit(limit), F.lit(WARN)).otherwise(F.lit(PASS))
 
 
-def result_rows(stats: DataFrame, check: str, rows: Sequence[tuple[str, str, Column, Callable | str]]) -> DataFrame:
-    """Turn one row of measurements into result rows.
-
-    ``rows`` holds (subject, metric, value expression, status rule) per result.
-    """
+def _result_structs(check: str, rows: Sequence[tuple[str, str, Column, Callable | str]]) -> list[Column]:
     structs = []
     for subject, metric, value, rule in rows:
         v = value.cast("double")
@@ -61,7 +58,41 @@ def result_rows(stats: DataFrame, check: str, rows: Sequence[tuple[str, str, Col
                 _status(v, rule).alias("status"),
             )
         )
-    return stats.select(F.inline(F.array(*structs)))
+    return structs
+
+
+def result_rows(stats: DataFrame, check: str, rows: Sequence[tuple[str, str, Column, Callable | str]]) -> DataFrame:
+    """Turn one row of measurements into result rows.
+
+    ``rows`` holds (subject, metric, value expression, status rule) per result.
+    """
+    return stats.select(F.inline(F.array(*_result_structs(check, rows))))
+
+
+@dataclass
+class ScanCheck:
+    """A check whose measurements are plain aggregates of one table, and its result rows over them.
+
+    Several of them share one scan (:func:`run_scan_checks`), or are measured while the table is written, because no
+    aggregate is over distinct values.
+    """
+
+    name: str
+    measures: dict[str, Column]
+    rows: list[tuple[str, str, Column, Callable | str]]
+
+
+def scan_measures(checks: Sequence[ScanCheck]) -> list[Column]:
+    return [value.alias(name) for c in checks for name, value in c.measures.items()]
+
+
+def scan_results(stats: DataFrame, checks: Sequence[ScanCheck]) -> DataFrame:
+    """Result rows of all ``checks`` from the one row of their :func:`scan_measures`."""
+    return stats.select(F.inline(F.array(*[s for c in checks for s in _result_structs(c.name, c.rows)])))
+
+
+def run_scan_checks(df: DataFrame, checks: Sequence[ScanCheck]) -> DataFrame:
+    return scan_results(df.agg(*scan_measures(checks)), checks)
 
 
 def _tuple(cols: Sequence[str]) -> Column:
@@ -84,10 +115,15 @@ def check_row_count(df: DataFrame, table: str, keys: Sequence[str], date_col: st
     ])
 
 
+def not_null(cols: Sequence[str]) -> ScanCheck:
+    return ScanCheck(
+        "not_null", {f"null_{i}": F.count_if(F.col(c).isNull()) for i, c in enumerate(cols)},
+        [(c, "null_rows", F.col(f"null_{i}"), fail_if_positive) for i, c in enumerate(cols)])
+
+
 def check_not_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """NULL rows per column; any NULL fails."""
-    stats = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(cols)])
-    return result_rows(stats, "not_null", [(c, "null_rows", F.col(f"n{i}"), fail_if_positive) for i, c in enumerate(cols)])
+    return run_scan_checks(df, [not_null(cols)])
 
 
 def check_placeholder_rate(
@@ -185,35 +221,42 @@ def check_join_coverage(
     ])
 
 
-def check_date_range(df: DataFrame, col: str, lo: dt.date, hi: dt.date, today: dt.date) -> DataFrame:
-    """Rows before ``lo`` or after ``hi`` (FAIL), on the edges (INFO), after ``today`` (WARN), NULL (INFO)."""
+def date_range(col: str, lo: dt.date, hi: dt.date, today: dt.date) -> ScanCheck:
     c = F.col(col)
-    stats = df.agg(
-        F.count_if(c < F.lit(lo)).alias("below"),
-        F.count_if(c > F.lit(hi)).alias("above"),
-        F.count_if((c == F.lit(lo)) | (c == F.lit(hi))).alias("edges"),
-        F.count_if(c > F.lit(today)).alias("future"),
-        F.count_if(c.isNull()).alias("nulls"),
-    )
-    return result_rows(stats, "date_range", [
-        (col, "below_lo", F.col("below"), fail_if_positive),
-        (col, "above_hi", F.col("above"), fail_if_positive),
-        (col, "on_edges", F.col("edges"), INFO),
-        (col, "future", F.col("future"), warn_if_positive),
-        (col, "null_dates", F.col("nulls"), INFO),
+    return ScanCheck("date_range", {
+        "date_below": F.count_if(c < F.lit(lo)),
+        "date_above": F.count_if(c > F.lit(hi)),
+        "date_edges": F.count_if((c == F.lit(lo)) | (c == F.lit(hi))),
+        "date_future": F.count_if(c > F.lit(today)),
+        "date_nulls": F.count_if(c.isNull()),
+    }, [
+        (col, "below_lo", F.col("date_below"), fail_if_positive),
+        (col, "above_hi", F.col("date_above"), fail_if_positive),
+        (col, "on_edges", F.col("date_edges"), INFO),
+        (col, "future", F.col("date_future"), warn_if_positive),
+        (col, "null_dates", F.col("date_nulls"), INFO),
     ])
 
 
-def check_value_range(df: DataFrame, cols: Sequence[str], lo: float = 0, hi: float | None = None) -> DataFrame:
-    """Values below ``lo`` and, when given, above ``hi``; NULLs are not counted."""
-    aggs, rows = [], []
+def check_date_range(df: DataFrame, col: str, lo: dt.date, hi: dt.date, today: dt.date) -> DataFrame:
+    """Rows before ``lo`` or after ``hi`` (FAIL), on the edges (INFO), after ``today`` (WARN), NULL (INFO)."""
+    return run_scan_checks(df, [date_range(col, lo, hi, today)])
+
+
+def value_range(cols: Sequence[str], lo: float = 0, hi: float | None = None) -> ScanCheck:
+    measures, rows = {}, []
     for i, c in enumerate(cols):
-        aggs.append(F.count_if(F.col(c) < F.lit(lo)).alias(f"lo{i}"))
-        rows.append((c, "below_lo", F.col(f"lo{i}"), fail_if_positive))
+        measures[f"value_below_{i}"] = F.count_if(F.col(c) < F.lit(lo))
+        rows.append((c, "below_lo", F.col(f"value_below_{i}"), fail_if_positive))
         if hi is not None:
-            aggs.append(F.count_if(F.col(c) > F.lit(hi)).alias(f"hi{i}"))
-            rows.append((c, "above_hi", F.col(f"hi{i}"), fail_if_positive))
-    return result_rows(df.agg(*aggs), "value_range", rows)
+            measures[f"value_above_{i}"] = F.count_if(F.col(c) > F.lit(hi))
+            rows.append((c, "above_hi", F.col(f"value_above_{i}"), fail_if_positive))
+    return ScanCheck("value_range", measures, rows)
+
+
+def check_value_range(df: DataFrame, cols: Sequence[str], lo: float = 0, hi: float | None = None) -> DataFrame:
+    """Values below ``lo`` and, when given, above ``hi``; NULLs are not counted."""
+    return run_scan_checks(df, [value_range(cols, lo, hi)])
 
 
 def check_accepted_values(df: DataFrame, col: str, allowed: Iterable[str]) -> DataFrame:
@@ -428,15 +471,16 @@ def check_reconcile(
     """Absolute differences between source and target totals, each failing above its tolerance.
 
     ``source`` maps each metric to an aggregate over ``source_df[metric]``;
-    ``target`` maps it to an aggregate over ``target_df``.  Each total is a
-    scalar subquery, so the tables are scanned once each and never joined.
+    ``target`` maps it to an aggregate over ``target_df``.  All totals of one
+    DataFrame are one scalar subquery, so it is computed once and never joined.
     """
-    spark = target_df.sparkSession
-    one = spark.range(1)
+    def totals(df: DataFrame, aggregates: Mapping[str, Column]) -> Column:
+        return df.select(F.struct(*[a.alias(m) for m, a in aggregates.items()])).scalar()
+
+    shared = {id(df): totals(df, {m: source[m] for m in tolerances if source_df[m] is df}) for df in source_df.values()}
+    expected = totals(target_df, {m: target[m] for m in tolerances})
     rows = []
     for metric, tol in tolerances.items():
-        s = source_df[metric].select(source[metric]).scalar()
-        t = target_df.select(target[metric]).scalar()
-        diff = F.abs(F.coalesce(s, F.lit(0)) - F.coalesce(t, F.lit(0)))
+        diff = F.abs(F.coalesce(shared[id(source_df[metric])][metric], F.lit(0)) - F.coalesce(expected[metric], F.lit(0)))
         rows.append((subject, f"{metric}_diff", diff, lambda v, tol=tol: F.when(v > tol, F.lit(FAIL)).otherwise(F.lit(PASS))))
-    return result_rows(one, "reconcile", rows)
+    return result_rows(target_df.sparkSession.range(1), "reconcile", rows)
