@@ -732,12 +732,16 @@ def step_count_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Streams
 
 
+# Files of one micro-batch, so that a first run takes a backlog in steps.
+STREAM_FILES = 1000
+
+
 def subscriptions_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the bill-line feed as a stream into a fresh clean table; returns the clean rows."""
     db = workspace.new_database(spark)
     clean = f"{db}.subscriptions_clean"
     query = ingest.start_ingest(
-        stream_table(spark, tables_dir, "subscriptions"), clean, f"{db}.subscriptions_quarantine",
+        stream_table(spark, tables_dir, "subscriptions", STREAM_FILES), clean, f"{db}.subscriptions_quarantine",
         workspace.stream_checkpoint(spark, db, "subscriptions_ingest"), loads.LINE_KEY,
         F.col("paid_through_date").isNull(), loads.MONTH_COLUMN, F.trunc("paid_through_date", "month"),
     )
@@ -750,5 +754,5 @@ def site_performance_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     db = workspace.new_database(spark)
     job = SitePerformanceStream(spark, db, t.code_ranking, t.code_groups, WEB_LO, WEB_HI)
-    job.catch_up(stream_table(spark, tables_dir, "sessions"), stream_table(spark, tables_dir, "purchases"))
+    job.catch_up(stream_table(spark, tables_dir, "sessions", STREAM_FILES), stream_table(spark, tables_dir, "purchases", STREAM_FILES))
     return job.published()
