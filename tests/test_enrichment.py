@@ -1,3 +1,8 @@
+import contextlib
+import datetime as dt
+import io
+import re
+
 import pytest
 
 from helpers import assert_same, spark_rows
@@ -63,3 +68,22 @@ def test_data_dictionary_matches_brute_force(spark, odd):
         if f.dataType.simpleString() == "string":
             assert r["min_value"] == (min(values) if values else None)
             assert r["max_value"] == (max(values) if values else None)
+
+
+def test_snapshots_meet_each_date_of_a_customer_once(spark):
+    from subfunnel.plans.enrichment import customer_state_as_of
+
+    day = dt.date
+    lines = [(1, 1, day(2024, 1, 5), 7), (1, 1, day(2024, 1, 5), 7), (2, 1, day(2024, 3, 1), 7), (3, 1, None, 7), (4, 1, day(2024, 1, 5), None)]
+    spans = [(7, day(2024, 1, 1), day(2024, 1, 31), True, 1), (7, day(2024, 1, 5), day(2024, 1, 5), None, 2), (7, day(2024, 1, 1), None, True, 3)]
+    state = customer_state_as_of(
+        spark.createDataFrame(lines, "prior_bill_id long, prior_line_number int, paid_through_date date, prior_customer_id long"),
+        spark.createDataFrame(spans, "customer_id long, snap_start date, snap_end date, multi_product boolean, category_count int"),
+    )
+    got = sorted((r["prior_bill_id"], r["category_count"] or 0) for r in state.collect())
+    assert got == [(1, 1), (1, 1), (1, 2), (1, 2), (2, 0), (3, 0), (4, 0)]
+    # A customer with very many lines and snapshots is dealt out by date.
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        state.explain("formatted")
+    assert re.search(r"hashpartitioning\(customer_id#\d+L, paid_through_date#\d+", out.getvalue())
