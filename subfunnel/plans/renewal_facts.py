@@ -8,18 +8,17 @@ on 55 keys for the reporting layer.
 
 Plan shape:
 
-* The expiring side feeds two bases, the cohort basis by paid-through date and
-  the cash basis by billing due date.  Each kept line is exploded into one
-  entry per basis whose date window it falls in, so both are built by one scan,
-  one set of lookup joins and one aggregation.
+* Each kept line gives one entry per basis and date window it falls in: expiring
+  by paid-through date (cohort), expiring by billing due date (cash), and
+  renewed by renewal date (cash).  All entries are summed in one aggregation.
+* Entries are shuffled once, by :data:`PLACE`.  These columns are part of every
+  later key, so the labels, the facts and the summary find their rows in place.
+* Customer lookups grow with the customer base.  They are joined to the few key
+  columns of the entries, and the labels found go to the entries' tasks as rows of
+  their own, from which the entries take them.
 * Lookups are reduced to one row per key before joining, so every bill line is
   counted once and the facts' totals agree with the narrow bases.  Fixed
-  lookups (products, country map) are broadcast after a size check; customer
-  lookups grow with the customer base and are joined by shuffle, which adaptive
-  execution turns into a broadcast when their measured size is small, and
-  whose skewed partitions (a reseller holding a large share of lines) it splits.
-* Every base aggregates before the bases are aligned, so the alignment and the
-  calendar join only move aggregated rows.
+  lookups (products, country map) are broadcast after a size check.
 """
 
 from __future__ import annotations
@@ -28,7 +27,7 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from subfunnel.functions.columns import (
@@ -99,6 +98,10 @@ SUMMARY_KEYS = (
     + [d for d in WIDE_DIMENSIONS if d not in ("renewal_month", "multi_product_hist", "multi_product_current")]
 )
 
+# Columns by which entries, facts and summary are dealt out to tasks and files.  Neither is ever NULL.
+PLACE = ["bill_date", "pillar"]
+LINE_KEY = ["resource_id", "family", "bill_id", "line_number"]
+
 
 @dataclass
 class Lookups:
@@ -165,31 +168,11 @@ def lookups(
                    excluded_customer, pillar_labels)
 
 
-def _joined(rows: DataFrame, side: str, lk: Lookups) -> DataFrame:
-    """Bill lines with the lookups keyed by the side's product, country, customer and bill line."""
-    p, g, c, m = lk.products, lk.subregions, lk.customers, lk.migrated_lines
-    return (
-        rows.join(p, rows[f"{side}_product_id"] == p["l_product_id"], "left")
-        .join(g, rows[f"{side}_country_code"] == g["l_country_code"], "left")
-        .join(c, rows[f"{side}_customer_id"] == c["l_customer"], "left")
-        .join(
-            m,
-            (rows["resource_id"] == m["l_resource"]) & (rows["family"] == m["l_family"])
-            & (rows[f"{side}_bill_id"] == m["l_bill"]) & (rows[f"{side}_line_number"] == m["l_line"]),
-            "left",
-        )
-    )
-
-
-def _with_snapshot(entries: DataFrame, side: str, lk: Lookups) -> DataFrame:
-    """Entries with the customer snapshot ending exactly on their bill date."""
-    s = lk.snapshots
-    cond = (entries[f"{side}_customer_id"] == s["l_snap_customer"]) & (entries["bill_date"] == s["l_snap_end"])
-    return entries.join(s, cond, "left")
-
-
-def _dimensions(side: str, lk: Lookups, ignore_type: str | None = None) -> list[Column]:
-    """The 35 reporting dimensions of one bill side, named as in :data:`WIDE_DIMENSIONS`."""
+def _entries(
+    subs: DataFrame, side: str, kind: str, keep: Column, date_col: str, timing_col: str, measures: dict[str, Column], lk: Lookups,
+    ignore_type: str | None = None,
+) -> DataFrame:
+    """One row per kept line: its bill date, dimensions and measures on one bill side, and the keys of the lookups."""
 
     def c(name: str) -> Column:
         return F.col(f"{side}_{name}")
@@ -197,13 +180,9 @@ def _dimensions(side: str, lk: Lookups, ignore_type: str | None = None) -> list[
     ctype = c("customer_type")
     if ignore_type is not None:
         ctype = F.when(ctype == ignore_type, F.lit(None).cast("string")).otherwise(ctype)
-    migrated = F.coalesce(F.col("l_migrated"), F.lit(False)) & (
-        F.col("prior_customer_id") != F.lit(lk.excluded_customer)
-    )
-    out = {
+    dimensions = {
         "pillar": first_true_label([(c(f"pillar_{i + 1}"), label) for i, label in enumerate(lk.pillar_labels)], NO_PILLAR),
         "region": impute_region(c("region"), ctype),
-        "subregion": F.col("l_subregion"),
         "country": c("country"),
         "customer_type": impute_customer_type(ctype, c("region")),
         "auto_renew": F.col("auto_renew"),
@@ -217,12 +196,69 @@ def _dimensions(side: str, lk: Lookups, ignore_type: str | None = None) -> list[
         "term_unit": term_unit(c("term_unit")),
         "term_qty": term_qty(c("term_unit"), c("term_qty")),
         "bulk": c("bulk"),
-        "timing": F.col("entry_timing"),
+        "timing": F.col(timing_col),
         "reseller_type": c("reseller_type"),
         "family": F.col("family"),
         "payable": c("payable"),
         "has_revenue": F.coalesce(c("revenue") > 0, F.lit(False)),
         "primary_product": c("primary"),
+        "renewal_month": F.trunc("renewal_date", "month"),
+    }
+    keys = {k: c(k) for k in ("product_id", "country_code", "customer_id", "bill_id", "line_number")}
+    keys |= {"resource_id": F.col("resource_id"), "may_be_migrated": F.col("prior_customer_id") != F.lit(lk.excluded_customer)}
+    # Amounts keep the type of the lines, which takes less room than that of the sums.
+    amounts = {m: measures[m] if m in measures else F.lit(None).cast("int" if m in renewals.QUANTITIES else "decimal(18,2)")
+               for m in renewals.COHORT_MEASURES}
+    return subs.filter(keep).select(
+        F.lit(kind).alias("kind"), F.col(date_col).alias("bill_date"), *[v.alias(n) for n, v in (dimensions | keys | amounts).items()]
+    )
+
+
+def _expiry_entries(subs: DataFrame, lk: Lookups, start: dt.date, as_of: dt.date) -> DataFrame:
+    cohort = _entries(subs, "prior", "cohort", renewals.cohort_filter(start, as_of), "paid_through_date", "timing",
+                      renewals.cohort_measures(), lk)
+    return cohort.unionByName(_entries(subs, "prior", "cash", renewals.cash_expiry_filter(start, as_of), "billing_due_date",
+                                       "timing_monthly", renewals.cash_expiry_measures(), lk))
+
+
+def _receipt_entries(subs: DataFrame, lk: Lookups, start: dt.date, as_of: dt.date) -> DataFrame:
+    return _entries(subs, "renewal", "cash", renewals.receipt_filter(start, as_of), "renewal_date", "timing_monthly",
+                    renewals.receipt_measures(), lk, renewals.UNEVALUATED_TYPE)
+
+
+def _customer_labels(entries: DataFrame, lk: Lookups) -> DataFrame:
+    """Per :data:`PLACE` and customer of the entries: its current state, and its snapshot ending exactly on the bill date."""
+    s, c = lk.snapshots, lk.customers
+    keys = entries.select("customer_id", *PLACE).repartition("customer_id", "bill_date").distinct()
+    found = keys.join(
+        s, (keys["customer_id"] == s["l_snap_customer"]) & (keys["bill_date"] == s["l_snap_end"]), "left"
+    ).join(c, keys["customer_id"] == c["l_customer"], "left")
+    labels = ["l_multi_product_hist", "l_category_count", "l_multi_product_current", "l_migrated"]
+    return found.where(F.coalesce(*[F.col(n).cast("int") for n in labels]).isNotNull()).select(*PLACE, "customer_id", *labels)
+
+
+def _migrated_labels(entries: DataFrame, lk: Lookups) -> DataFrame:
+    """:data:`PLACE` and key of the entries whose bill line was migrated."""
+    lines, m = entries.select(*PLACE, *LINE_KEY), lk.migrated_lines
+    keys = zip(LINE_KEY, ["l_resource", "l_family", "l_bill", "l_line"])
+    return lines.join(m, [lines[k] == m[n] for k, n in keys]).select(*PLACE, *LINE_KEY, "l_migrated_line")
+
+
+def _labelled(entries: DataFrame, lk: Lookups) -> DataFrame:
+    """Entries with all reporting dimensions, dealt out by :data:`PLACE`."""
+    rows = entries.unionByName(_customer_labels(entries, lk), allowMissingColumns=True).unionByName(
+        _migrated_labels(entries, lk), allowMissingColumns=True
+    ).repartition(*PLACE)
+    customer, line = Window.partitionBy(*PLACE, "customer_id"), Window.partitionBy(*PLACE, *LINE_KEY)
+    of_customer = ["l_multi_product_hist", "l_category_count", "l_multi_product_current", "l_migrated"]
+    found = rows.withColumns(
+        {n: F.max(n).over(customer) for n in of_customer} | {"l_migrated_line": F.max("l_migrated_line").over(line)}
+    ).where(F.col("kind").isNotNull())
+    p, g = lk.products, lk.subregions
+    joined = found.join(p, found["product_id"] == p["l_product_id"], "left").join(
+        g, found["country_code"] == g["l_country_code"], "left")
+    labels = {
+        "subregion": F.col("l_subregion"),
         "fin_group": F.col("l_fin_group"),
         "fin_category": F.col("l_fin_category"),
         "fin_line": F.col("l_fin_line"),
@@ -230,18 +266,18 @@ def _dimensions(side: str, lk: Lookups, ignore_type: str | None = None) -> list[
         "fin_class": F.col("l_fin_class"),
         "fin_subclass": F.col("l_fin_subclass"),
         "fin_segment": F.col("l_fin_segment"),
-        "renewal_month": F.trunc("renewal_date", "month"),
         "multi_product_hist": F.col("l_multi_product_hist"),
         "multi_product_current": F.col("l_multi_product_current"),
-        "migrated_customer": two_way_label(migrated, MIGRATED_CUSTOMER, OTHER),
+        "migrated_customer": two_way_label(F.col("l_migrated") & F.col("may_be_migrated"), MIGRATED_CUSTOMER, OTHER),
         "migrated_subscription": two_way_label(F.col("l_migrated_line"), MIGRATED_SUBSCRIPTION, OTHER),
         "category_band": category_band("l_category_count"),
     }
-    return [out[d].alias(d) for d in WIDE_DIMENSIONS]
+    return joined.select(
+        "kind", "bill_date", *[labels[d].alias(d) if d in labels else found[d] for d in WIDE_DIMENSIONS], *renewals.COHORT_MEASURES)
 
 
-def _sums(measures: list[str], source: str = "m") -> list[Column]:
-    return [F.sum(f"{source}.{n}").cast(renewals._measure_type(n)).alias(n) for n in measures]
+def _summed(entries: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    return entries.groupBy(*keys, *WIDE_DIMENSIONS).agg(*[F.sum(m).cast(renewals._measure_type(m)).alias(m) for m in measures])
 
 
 def expiry_bases(subs: DataFrame, lk: Lookups, start: dt.date, as_of: dt.date) -> DataFrame:
@@ -251,56 +287,30 @@ def expiry_bases(subs: DataFrame, lk: Lookups, start: dt.date, as_of: dt.date) -
     and the union of both measure sets; a measure a kind does not define is
     NULL on its rows.
     """
-    cohort, cash = renewals.cohort_filter(start, as_of), renewals.cash_expiry_filter(start, as_of)
-    rows = subs.filter(cohort | cash)
-    cohort_m = renewals.cohort_measures()
-    cash_m = renewals.cash_expiry_measures()
-    names = list(cohort_m)
-
-    def entry(kind: str, keep: Column, date_col: str, timing_col: str, measures: dict[str, Column]) -> Column:
-        values = [measures.get(n, F.lit(None)).cast(renewals._measure_type(n)).alias(n) for n in names]
-        return F.when(
-            keep,
-            F.struct(F.lit(kind).alias("kind"), F.col(date_col).alias("bill_date"), F.col(timing_col).alias("entry_timing"),
-                     F.struct(*values).alias("m")),
-        )
-
-    entries = _joined(rows, "prior", lk).select(
-        "*",
-        F.explode(F.filter(
-            F.array(entry("cohort", cohort, "paid_through_date", "timing", cohort_m),
-                    entry("cash", cash, "billing_due_date", "timing_monthly", cash_m)),
-            lambda e: e.isNotNull(),
-        )).alias("e"),
-    ).select("*", "e.kind", "e.bill_date", "e.entry_timing", "e.m")
-    dated = _with_snapshot(entries, "prior", lk)
-    return dated.groupBy("kind", "bill_date", *_dimensions("prior", lk)).agg(*_sums(names))
+    return _summed(_labelled(_expiry_entries(subs, lk, start, as_of), lk), ["kind", "bill_date"], renewals.COHORT_MEASURES)
 
 
 def receipt_base(subs: DataFrame, lk: Lookups, start: dt.date, as_of: dt.date) -> DataFrame:
     """Renewal bills with revenue by renewal date, on their own (renewal-side) dimensions."""
-    measures = renewals.receipt_measures()
-    rows = _joined(subs.filter(renewals.receipt_filter(start, as_of)), "renewal", lk).select(
-        "*", F.col("renewal_date").alias("bill_date"), F.col("timing_monthly").alias("entry_timing"),
-        F.struct(*[e.alias(n) for n, e in measures.items()]).alias("m"),
-    )
-    dated = _with_snapshot(rows, "renewal", lk)
-    return dated.groupBy("bill_date", *_dimensions("renewal", lk, renewals.UNEVALUATED_TYPE)).agg(*_sums(list(measures)))
+    return _summed(_labelled(_receipt_entries(subs, lk, start, as_of), lk), ["bill_date"], renewals.RECEIPT_MEASURES)
 
 
 def stacked_facts(subs: DataFrame, lk: Lookups, start: dt.date, as_of: dt.date) -> DataFrame:
-    """Cohort basis and aligned cash basis rows on the full reporting key (without calendar columns)."""
-    bases = expiry_bases(subs, lk, start, as_of)
-    cohort = renewals.cohort_basis(
-        bases.filter(F.col("kind") == "cohort").drop("kind").withColumnRenamed("bill_date", "paid_through_date"),
-        WIDE_DIMENSIONS,
-    )
-    expiries = bases.filter(F.col("kind") == "cash").select(
-        F.col("bill_date").alias("billing_due_date"), *WIDE_DIMENSIONS, "expiry_qty", "potential_receipt"
+    """Cohort basis and aligned cash basis rows on the full reporting key (without calendar columns).
+
+    Cash expiries and receipts with equal keys, NULLs included, share a row;
+    there a measure that neither side has is NULL, and one that the cash basis
+    does not define is 0.  On the cohort basis missing amounts add 0.
+    """
+    entries = _expiry_entries(subs, lk, start, as_of).unionByName(_receipt_entries(subs, lk, start, as_of))
+    sums = _summed(_labelled(entries, lk), ["kind", "bill_date"], renewals.COHORT_MEASURES)
+    cohort = F.col("kind") == "cohort"
+    defined = {"expiry_qty", "potential_receipt", *renewals.RECEIPT_MEASURES}
+    return sums.select(
+        "bill_date", F.when(cohort, renewals.COHORT_BASIS).otherwise(renewals.CASH_BASIS).alias("basis"), *WIDE_DIMENSIONS,
+        *[(F.when(cohort, F.coalesce(m, F.lit(0))).otherwise(F.col(m)) if m in defined else F.coalesce(m, F.lit(0)))
+          .cast(renewals._measure_type(m)).alias(m) for m in renewals.COHORT_MEASURES],
     )
-    receipts = receipt_base(subs, lk, start, as_of).withColumnRenamed("bill_date", "renewal_date")
-    cash = renewals.cash_basis(expiries, receipts, WIDE_DIMENSIONS)
-    return cohort.unionByName(cash)
 
 
 def renewal_facts(stacked: DataFrame, calendar: DataFrame) -> DataFrame:

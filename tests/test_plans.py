@@ -102,3 +102,13 @@ def test_session_rows_are_not_shuffled_whole(plans):
     for name in ("site_performance", "ranked_attribution"):
         keys = re.findall(r"Arguments: hashpartitioning\(([^)]*)\)", plans[name])
         assert keys and not [k for k in keys if "loaded_at" in k], name
+
+
+def _wide_shuffles(plan: str) -> int:
+    """Exchanges that move rows with all reporting dimensions."""
+    blocks = re.split(r"\n\(\d+\) ", plan)
+    return sum(b.startswith("Exchange") and "product_group" in b.split("Arguments")[0] for b in blocks)
+
+
+def test_facts_are_shuffled_once(plans):
+    assert _wide_shuffles(plans["wide_facts"]) == 1
