@@ -112,3 +112,8 @@ def _wide_shuffles(plan: str) -> int:
 
 def test_facts_are_shuffled_once(plans):
     assert _wide_shuffles(plans["wide_facts"]) == 1
+
+
+def test_summary_needs_no_further_shuffle(spark, sf0001):
+    t = Tables(spark, sf0001)
+    assert _wide_shuffles(_plan(renewal_facts.renewal_summary(jobs._renewal_facts(spark, t)))) == 1
