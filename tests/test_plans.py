@@ -117,3 +117,7 @@ def test_facts_are_shuffled_once(plans):
 def test_summary_needs_no_further_shuffle(spark, sf0001):
     t = Tables(spark, sf0001)
     assert _wide_shuffles(_plan(renewal_facts.renewal_summary(jobs._renewal_facts(spark, t)))) == 1
+
+
+def test_rates_by_band_need_no_further_wide_shuffle(spark, sf0001):
+    assert _wide_shuffles(_plan(jobs.renewal_rates_by_band(spark, sf0001))) == 1
