@@ -123,7 +123,7 @@ def run_renewal_analytics(
             inputs.migrations, p.excluded_customer, p.current_source,
         )
         return sinks.replace_table(renewal_facts.stacked_facts(inputs.subscriptions, lk, p.start, p.as_of),
-                                   t["renewal_stacked"])
+                                   t["renewal_stacked"], bucket_by=renewal_facts.PLACE)
 
     def calendar() -> DataFrame:
         cal = mix.relative_calendar(spark, mix.earliest_bill_date(inputs.subscriptions), p.as_of)
@@ -131,7 +131,7 @@ def run_renewal_analytics(
 
     def facts() -> DataFrame:
         built = renewal_facts.renewal_facts(spark.table(t["renewal_stacked"]), spark.table(t["renewal_calendar"]))
-        return sinks.replace_table(built, t["renewal_facts"], cluster_by=["bill_date"], sort_by=["bill_date", "basis"])
+        return sinks.replace_table(built, t["renewal_facts"], bucket_by=renewal_facts.PLACE, sort_by=["bill_date", "basis"])
 
     def summary() -> DataFrame:
         return sinks.replace_table(renewal_facts.renewal_summary(spark.table(t["renewal_facts"])), t["renewal_summary"])

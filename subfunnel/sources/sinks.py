@@ -38,16 +38,24 @@ def replace_table(
     partition_by: Sequence[str] = (),
     cluster_by: Sequence[str] = (),
     sort_by: Sequence[str] = (),
+    bucket_by: Sequence[str] = (),
 ) -> DataFrame:
     """Drop-and-recreate ``table`` from ``df``; returns a scan of the written table.
 
     ``cluster_by`` brings rows together before writing, in several tasks where
     one value has very many rows, and ``sort_by`` orders them inside each file, so readers filtering on those columns skip row groups.
+    ``bucket_by`` is for rows that are dealt out by these columns already: the files keep it so, and readers that group
+    by them need no shuffle.
     """
     spark = df.sparkSession
     out = df
     if cluster_by:
         out = out.hint("rebalance", *[F.col(c) for c in cluster_by])
+    if bucket_by:
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        writer = out.write.mode("overwrite").bucketBy(buckets, *bucket_by)
+        (writer.sortBy(*sort_by) if sort_by else writer).saveAsTable(table)
+        return spark.table(table)
     if sort_by:
         out = out.sortWithinPartitions(*sort_by)
     if not partition_by:

@@ -6,8 +6,8 @@ import re
 
 import pytest
 
-from subfunnel import jobs
-from subfunnel.plans import attribution, enrichment, mix, renewal_facts, renewals, winback
+from subfunnel import jobs, workspace
+from subfunnel.plans import attribution, enrichment, mix, renewal_facts, renewal_run, renewals, winback
 from subfunnel.sources.tables import Tables
 
 
@@ -121,3 +121,10 @@ def test_summary_needs_no_further_shuffle(spark, sf0001):
 
 def test_rates_by_band_need_no_further_wide_shuffle(spark, sf0001):
     assert _wide_shuffles(_plan(jobs.renewal_rates_by_band(spark, sf0001))) == 1
+
+
+def test_published_facts_are_summed_in_place(spark, sf0001):
+    db = workspace.new_database(spark)
+    inputs = jobs.renewal_inputs(Tables(spark, sf0001))
+    renewal_run.run_renewal_analytics(spark, inputs, jobs.RENEWAL_PARAMS, db, until="renewal_facts")
+    assert _wide_shuffles(_plan(renewal_facts.renewal_summary(spark.table(f"{db}.renewal_facts")))) == 0
