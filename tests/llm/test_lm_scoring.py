@@ -69,6 +69,20 @@ def test_rare_pairs_count(spark, monkeypatch, word_share):
     assert close > 0.7 * len(rows)
 
 
+def test_prior_weight_is_the_best_for_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "WORD_SHARE", 0.02)
+    monkeypatch.setattr(lm_scoring, "PART_TOKENS", 500)
+    rng = random.Random(8)
+    # Frequent words come in any order, rare ones always in the same pairs.
+    texts = [" ".join(rng.choice("abcde") if rng.random() < 0.4 else f"x{k} y{k}" for k in rng.choices(range(150), k=20)) for _ in range(150)]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], SCHEMA)
+    one = Counter(w for t in texts for w in tokens(t))
+    two = Counter(pair for t in texts for pair in zip([b"", *tokens(t)], tokens(t)))
+    size = sum(one.values()) + len(one) + 1
+    likelihood = lambda m: sum(c * math.log((c - 1 + m * (one[w] + 1) / size) / (one[v] - 1 + m)) for (v, w), c in two.items())
+    assert lm_scoring.fit_pair_model(docs, lm_scoring.count_words(docs)).prior_weight == max(lm_scoring.PRIOR_WEIGHTS, key=likelihood)
+
+
 def test_empty_corpus(spark):
     none = spark.createDataFrame([], SCHEMA)
     words = lm_scoring.count_words(none)
