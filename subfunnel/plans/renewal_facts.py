@@ -13,6 +13,8 @@ Plan shape:
   renewed by renewal date (cash).  All entries are summed in one aggregation.
 * Entries are shuffled once, by :data:`PLACE`.  These columns are part of every
   later key, so the labels, the facts and the summary find their rows in place.
+  The number of tasks grows with the lines, so each sorts and sums its wide rows
+  in memory.
 * Customer lookups grow with the customer base.  They are joined to the few key
   columns of the entries, and the labels found go to the entries' tasks as rows of
   their own, from which the entries take them.
@@ -101,6 +103,8 @@ SUMMARY_KEYS = (
 # Columns by which entries, facts and summary are dealt out to tasks and files.  Neither is ever NULL.
 PLACE = ["bill_date", "pillar"]
 LINE_KEY = ["resource_id", "family", "bill_id", "line_number"]
+# A line gives about three wide rows, which take some 15 kB while they are labelled and summed.
+LINES_PER_TASK = 25_000
 
 
 @dataclass
@@ -238,22 +242,37 @@ def _customer_labels(entries: DataFrame, lk: Lookups) -> DataFrame:
 
 
 def _migrated_labels(entries: DataFrame, lk: Lookups) -> DataFrame:
-    """:data:`PLACE` and key of the entries whose bill line was migrated."""
-    lines, m = entries.select(*PLACE, *LINE_KEY), lk.migrated_lines
+    """:data:`PLACE`, customer and key of the entries whose bill line was migrated."""
+    lines, m = entries.select(*PLACE, "customer_id", *LINE_KEY), lk.migrated_lines
     keys = zip(LINE_KEY, ["l_resource", "l_family", "l_bill", "l_line"])
-    return lines.join(m, [lines[k] == m[n] for k, n in keys]).select(*PLACE, *LINE_KEY, "l_migrated_line")
+    return lines.join(m, [lines[k] == m[n] for k, n in keys]).select(*PLACE, "customer_id", *LINE_KEY, "l_migrated_line")
 
 
-def _labelled(entries: DataFrame, lk: Lookups) -> DataFrame:
-    """Entries with all reporting dimensions, dealt out by :data:`PLACE`."""
+def _tasks(subs: DataFrame) -> int:
+    """Number of tasks that share the wide rows of ``subs``.
+
+    It divides the number of shuffle partitions or is a multiple of it, so a table with as many buckets gets each bucket
+    from few tasks.
+    """
+    spark = subs.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    needed = max(-(-subs.count() // LINES_PER_TASK), spark.sparkContext.defaultParallelism)
+    if needed > buckets:
+        return -(-needed // buckets) * buckets
+    return next(n for n in range(needed, buckets + 1) if buckets % n == 0)
+
+
+def _labelled(entries: DataFrame, lk: Lookups, tasks: int) -> DataFrame:
+    """Entries with all reporting dimensions, dealt out by :data:`PLACE` to ``tasks`` tasks."""
     rows = entries.unionByName(_customer_labels(entries, lk), allowMissingColumns=True).unionByName(
         _migrated_labels(entries, lk), allowMissingColumns=True
-    ).repartition(*PLACE)
-    customer, line = Window.partitionBy(*PLACE, "customer_id"), Window.partitionBy(*PLACE, *LINE_KEY)
+    ).repartition(tasks, *PLACE)
+    customer = Window.partitionBy(*PLACE, "customer_id")
+    # The rows of one line, as peers in the customer's order: one sort serves both windows.
+    line = customer.orderBy(*LINE_KEY).rangeBetween(Window.currentRow, Window.currentRow)
     of_customer = ["l_multi_product_hist", "l_category_count", "l_multi_product_current", "l_migrated"]
-    found = rows.withColumns(
-        {n: F.max(n).over(customer) for n in of_customer} | {"l_migrated_line": F.max("l_migrated_line").over(line)}
-    ).where(F.col("kind").isNotNull())
+    found = rows.withColumn("l_migrated_line", F.max("l_migrated_line").over(line)).withColumns(
+        {n: F.max(n).over(customer) for n in of_customer}).where(F.col("kind").isNotNull())
     p, g = lk.products, lk.subregions
     joined = found.join(p, found["product_id"] == p["l_product_id"], "left").join(
         g, found["country_code"] == g["l_country_code"], "left")
@@ -287,12 +306,12 @@ def expiry_bases(subs: DataFrame, lk: Lookups, start: dt.date, as_of: dt.date) -
     and the union of both measure sets; a measure a kind does not define is
     NULL on its rows.
     """
-    return _summed(_labelled(_expiry_entries(subs, lk, start, as_of), lk), ["kind", "bill_date"], renewals.COHORT_MEASURES)
+    return _summed(_labelled(_expiry_entries(subs, lk, start, as_of), lk, _tasks(subs)), ["kind", "bill_date"], renewals.COHORT_MEASURES)
 
 
 def receipt_base(subs: DataFrame, lk: Lookups, start: dt.date, as_of: dt.date) -> DataFrame:
     """Renewal bills with revenue by renewal date, on their own (renewal-side) dimensions."""
-    return _summed(_labelled(_receipt_entries(subs, lk, start, as_of), lk), ["bill_date"], renewals.RECEIPT_MEASURES)
+    return _summed(_labelled(_receipt_entries(subs, lk, start, as_of), lk, _tasks(subs)), ["bill_date"], renewals.RECEIPT_MEASURES)
 
 
 def stacked_facts(subs: DataFrame, lk: Lookups, start: dt.date, as_of: dt.date) -> DataFrame:
@@ -303,7 +322,7 @@ def stacked_facts(subs: DataFrame, lk: Lookups, start: dt.date, as_of: dt.date)
     does not define is 0.  On the cohort basis missing amounts add 0.
     """
     entries = _expiry_entries(subs, lk, start, as_of).unionByName(_receipt_entries(subs, lk, start, as_of))
-    sums = _summed(_labelled(entries, lk), ["kind", "bill_date"], renewals.COHORT_MEASURES)
+    sums = _summed(_labelled(entries, lk, _tasks(subs)), ["kind", "bill_date"], renewals.COHORT_MEASURES)
     cohort = F.col("kind") == "cohort"
     defined = {"expiry_qty", "potential_receipt", *renewals.RECEIPT_MEASURES}
     return sums.select(

@@ -128,3 +128,10 @@ def test_published_facts_are_summed_in_place(spark, sf0001):
     inputs = jobs.renewal_inputs(Tables(spark, sf0001))
     renewal_run.run_renewal_analytics(spark, inputs, jobs.RENEWAL_PARAMS, db, until="renewal_facts")
     assert _wide_shuffles(_plan(renewal_facts.renewal_summary(spark.table(f"{db}.renewal_facts")))) == 0
+
+
+def test_tasks_of_the_wide_facts_grow_with_the_lines(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(renewal_facts, "LINES_PER_TASK", 10)
+    t = Tables(spark, sf0001)
+    wide = renewal_facts.stacked_facts(t.subscriptions, jobs._renewal_lookups(t), jobs.BILLING_START, jobs.BILLING_AS_OF)
+    assert wide.rdd.getNumPartitions() >= t.subscriptions.count() / 10
