@@ -135,3 +135,9 @@ def test_tasks_of_the_wide_facts_grow_with_the_lines(spark, sf0001, monkeypatch)
     t = Tables(spark, sf0001)
     wide = renewal_facts.stacked_facts(t.subscriptions, jobs._renewal_lookups(t), jobs.BILLING_START, jobs.BILLING_AS_OF)
     assert wide.rdd.getNumPartitions() >= t.subscriptions.count() / 10
+
+
+def test_rates_by_band_sort_wide_rows_once(spark, sf0001):
+    # Both windows over the wide rows need them by day, pillar and customer.
+    blocks = re.split(r"\n\(\d+\) ", _plan(jobs.renewal_rates_by_band(spark, sf0001)))
+    assert sum(b.startswith("Sort") and "product_group" in b.split("Arguments")[0] for b in blocks) == 1
