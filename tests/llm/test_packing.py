@@ -50,3 +50,10 @@ def test_cuts_are_optimal():
 
 def test_empty_table(spark):
     assert packing.pack_documents(spark.createDataFrame([], "doc_id long, text string"), PATH).count() == 0
+
+
+def test_words_are_encoded_once_per_process(monkeypatch):
+    packing._word_tokenizer(PATH).encode(["several known words, known"])
+    monkeypatch.setattr(packing.WordTokenizer, "_encode_part", None)
+    ids = packing._word_tokenizer(PATH).encode(["known words, several"])[0]
+    assert ids.tolist() == Tokenizer.from_file(PATH).encode("known words, several", add_special_tokens=False).ids
