@@ -40,6 +40,23 @@ def test_runs_that_pages_of_a_host_share_go(spark):
     assert got[5] == f"starts page5\n{notice}\npage5 ends here"
 
 
+def test_passage_that_most_articles_of_a_host_have_goes(spark):
+    words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    # Made up for the test: a notice without any markup of its own, and a saying that a third of the articles quote.
+    notice, saying = "read all our stories first when you join the readers club", "all is well that ends well as they say"
+    page = lambda i, *more: f"<article><p>{words(f'p{i}x', 30)}</p>{''.join(f'<p>{m}</p>' for m in more)}</article>"
+    rows = [(i, f"http://a/{i}", page(i, notice, *[saying] * (i % 3 == 0))) for i in range(30)]
+    rows += [(100 + i, f"http://few/{i}", page(i, notice)) for i in range(9)]
+    # Copies count once, and an article that others copy with small changes stays whole.
+    rows += [(200 + i, f"http://copies/{i}", page(0, notice)) for i in range(20)]
+    rows += [(300 + i, f"http://edited/{i}", page(0, notice, f"edition {i}")) for i in range(20)]
+    got = texts(spark, rows)
+    own = lambda i: words(f"p{i}x", 30)
+    assert all(got[i] == "\n".join([own(i), *[saying] * (i % 3 == 0)]) for i in range(30))
+    assert all(got[100 + i] == f"{own(i)}\n{notice}" for i in range(9))
+    assert all(got[200 + i] == f"{own(0)}\n{notice}" and got[300 + i] == f"{own(0)}\n{notice}\nedition {i}" for i in range(20))
+
+
 def test_copies_of_a_page_and_quotations_stay(spark):
     menu = "home news sport weather travel culture science money contact"
     words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
