@@ -102,6 +102,12 @@ def test_odd_rows(spark):
     assert len({r["score"] for r in got if r["n_tokens"] == 3}) == 1
 
 
+def test_tokens_are_hashed_once_for_several_texts():
+    distinct, order, lengths = lm_scoring._token_hashes(["a B a", None, "b"])
+    assert len(distinct) == 3 and order.tolist() == [0, 1, 0, 2, 2, 1, 2] and lengths.tolist() == [4, 1, 2]
+    assert [len(x) for x in lm_scoring._token_hashes([])] == [0, 0, 0]
+
+
 def test_bloom_counts():
     rng = np.random.default_rng(1)
     keys = rng.choice(2**62, 40_000, replace=False).astype(np.uint64)
