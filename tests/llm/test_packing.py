@@ -1,8 +1,10 @@
+import gc
 import os
 import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from subfunnel.llm import packing
@@ -57,3 +59,14 @@ def test_words_are_encoded_once_per_process(monkeypatch):
     monkeypatch.setattr(packing.WordTokenizer, "_encode_part", None)
     ids = packing._word_tokenizer(PATH).encode(["known words, several"])[0]
     assert ids.tolist() == Tokenizer.from_file(PATH).encode("known words, several", add_special_tokens=False).ids
+
+
+def test_later_tasks_collect_garbage(spark):
+    docs = spark.createDataFrame([(i, "some words") for i in range(16)], "doc_id long, text string").repartition(8)
+    assert packing.pack_documents(docs, PATH).count() >= 16
+
+    def collects(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"on": [gc.isenabled()]})
+
+    assert all(r["on"] for r in spark.range(0, 16, 1, 8).mapInArrow(collects, "on boolean").collect())
