@@ -59,6 +59,38 @@ def test_links_between_members_that_the_first_centre_does_not_link(spark):
     assert _groups(spark, docs) == want
 
 
+def test_copies_edited_too_much_are_ruled_out_before_full_sets_are_compared(spark, monkeypatch):
+    # Made-up texts: copies of one text with about a tenth of its shingles changed in each, so that no two are linked.
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(150)]
+    docs = []
+    for i in range(80):
+        words = list(base)
+        for at in rng.sample(range(4, 146, 4), 4):
+            words[at] = f"v{i}-{at}"
+        docs.append((i, " ".join(words), "", 0))
+    compared, confirmed = [], minhash._confirmed
+
+    def counted(pairs, *args):
+        compared.append(pairs.count())
+        return confirmed(pairs, *args)
+
+    monkeypatch.setattr(minhash, "_confirmed", counted)
+    assert _groups(spark, docs) == _all_pairs(docs)
+    assert sum(compared[1:]) < len(docs)
+
+
+@pytest.mark.parametrize("size", [5, 150, 5000])
+def test_parities_differ_at_most_as_often_as_the_sets(size):
+    rng = np.random.default_rng(size)
+    for own in (0, 1, size // 8, size):
+        both, a, b = (rng.integers(0, 2**64, n, np.uint64) for n in (size, own, own))
+        sets = [np.unique(np.concatenate([both, x])) for x in (a, b)]
+        differ = np.bitwise_count(np.bitwise_xor(*map(minhash.shingle_parities, sets)).view(np.uint64)).sum()
+        assert differ <= len(np.setxor1d(*sets))
+        assert own == 0 or differ > 0
+
+
 def test_rows_without_id_and_empty_tables(spark):
     docs = spark.createDataFrame([(None, "a b c d e", "", 0), (4, "a b c d e", "", 0), (None, "lonely", "", 0), (5, None, "", 0), (4, "a b c d e", "", 0)], DOCS)
     rows = minhash.near_duplicate_groups(docs).collect()
