@@ -136,6 +136,11 @@ def partition_dates(spark: SparkSession, table: str, column: str) -> set[dt.date
     return out
 
 
+def has_partitions(spark: SparkSession, table: str) -> bool:
+    """Whether rows were ever written to the partitioned ``table``, as the catalog's partition list tells."""
+    return not spark.sql(f"SHOW PARTITIONS {table}").isEmpty()
+
+
 def drop_partitions(spark: SparkSession, table: str, column: str, values: Sequence) -> None:
     """Drop the partitions of ``table`` whose ``column`` equals one of ``values``."""
     if not values:

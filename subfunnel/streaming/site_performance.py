@@ -10,10 +10,10 @@ published table, every date the new rows can change:
   all of its dates, so a late purchase can move it to another date.
 
 Restating recomputes site performance over the landed tables and replaces
-exactly those date partitions.  Catalyst pushes the date filter into the scans
-wherever that keeps the result unchanged (the per-session flag is still taken
-over all of a session's dates), so a restatement reads the affected dates of
-sessions plus the purchases of the affected sessions.
+exactly those date partitions.  Only the session rows of the affected dates go
+into it; purchases go in whole, because the per-session flag is taken over all
+of a session's dates.  While no sessions have landed there is nothing to
+restate, so purchases are only landed.
 
 Landing is idempotent: purchase lines already landed are skipped by key, and
 repeated session rows are harmless because the build counts each eligible
@@ -110,12 +110,31 @@ class SitePerformanceStream:
             rows = batch.persist()
             try:
                 self._land(rows, self.purchases, PURCHASE_KEY)
+                if not sinks.has_partitions(self.spark, self.sessions):
+                    return
                 touched = rows.select("session_id").filter(F.col("session_id").isNotNull()).distinct()
                 related = self._landed(self.purchases).join(touched, "session_id", "left_semi")
                 self.restate(self._dates(rows.select("activity_date").unionByName(related.select("activity_date"))))
             finally:
                 rows.unpersist()
 
+    def recomputed(self, dates: list[dt.date]) -> DataFrame:
+        """Site performance of ``dates`` from the landed tables.
+
+        Session rows only matter on their own date, so they are filtered before
+        anything is computed: a filter on the result would reach only some of
+        the steps that read the sessions, and those could not share one shuffle.
+        Purchases are read whole, because a session's purchase flag is taken
+        over all of its dates.
+        """
+        months = sorted({d.replace(day=1) for d in dates})
+        sessions = sinks.fresh_table(self.spark, self.sessions).filter(
+            F.col(LANDED_PARTITION).isin(months) & F.col("activity_date").isin(dates))
+        return attribution.site_performance(
+            sessions.drop(LANDED_PARTITION), self._landed(self.purchases),
+            self.ranking, self.groups, self.lo, self.hi, self.match,
+        )
+
     def restate(self, dates: list[dt.date]) -> None:
         """Recompute site performance for ``dates`` from the landed tables and replace them in the target.
 
@@ -127,17 +146,9 @@ class SitePerformanceStream:
         """
         if not dates:
             return
-        # Session rows only matter on their own date, so their scan is pruned to
-        # the months of the restated dates; purchases are read whole, because a
-        # session's purchase flag is taken over all of its dates.
-        months = sorted({d.replace(day=1) for d in dates})
-        sessions = sinks.fresh_table(self.spark, self.sessions).filter(F.col(LANDED_PARTITION).isin(months))
-        fresh = attribution.site_performance(
-            sessions.drop(LANDED_PARTITION), self._landed(self.purchases),
-            self.ranking, self.groups, self.lo, self.hi, self.match,
-        ).filter(F.col("activity_date").isin(dates))
+        fresh = self.recomputed(dates)
         if not sinks.table_exists(self.spark, self.target):
-            fresh.hint("rebalance", F.col("activity_date")).write.partitionBy("activity_date").saveAsTable(self.target)
+            sinks.replace_table(fresh, self.target, partition_by=["activity_date"])
             return
         cols = sinks.fresh_table(self.spark, self.target).columns
         held = sorted(sinks.partition_dates(self.spark, self.target, "activity_date") & set(dates))

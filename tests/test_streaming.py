@@ -116,3 +116,26 @@ def test_site_performance_stream_equals_a_full_build(spark, odd):
         t_ranking, t_groups, jobs.WEB_LO, jobs.WEB_HI,
     )
     _same(job.published(), want.select(*attribution.PERFORMANCE_COLUMNS))
+
+
+def test_restating_shuffles_the_sessions_once_and_waits_for_them(spark, odd, monkeypatch):
+    tables = {n: spark.read.parquet(f"{odd}/{n}.parquet") for n in ("sessions", "purchases", "code_ranking", "code_groups")}
+    db = workspace.new_database(spark)
+    job = SitePerformanceStream(spark, db, tables["code_ranking"], tables["code_groups"], jobs.WEB_LO, jobs.WEB_HI)
+    job.declare(tables["sessions"].schema, tables["purchases"].schema)
+    restated = []
+    monkeypatch.setattr(job, "restate", restated.append)
+    job.on_purchases(tables["purchases"], 0)
+    assert restated == [] and job.published().count() == 0
+    job.on_sessions(tables["sessions"], 0)
+    job.on_purchases(tables["purchases"], 1)
+    assert len(restated) == 2 and set(restated[1]) <= {r[0] for r in tables["purchases"].select("activity_date").collect()}
+
+    # Without adaptive execution, the plan names shared shuffles before it runs.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = job.recomputed(restated[0][:3])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    with_lists = [line for line in plan.splitlines() if "Scan parquet" in line and "page_paths" in line]
+    assert len(with_lists) == 1
