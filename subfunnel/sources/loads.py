@@ -2,7 +2,7 @@
 
 * :func:`clean_load` -- one copy of each delivered row, bad rows set aside.
 * :func:`upsert_by_key` -- merge changed rows into a clean table, rewriting
-  only the partitions it touches, safe to rerun after a stop.
+  only the partitions that hold replaced rows, safe to rerun after a stop.
 * :func:`load_incremental` -- append rows that arrived after a stored
   high-water mark, then advance the mark.
 * :func:`archive_months` -- move whole months before a boundary to an archive.
@@ -16,6 +16,8 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,28 +66,34 @@ def upsert_by_key(
 ) -> DataFrame:
     """Replace the target rows that share a key with a change row and insert the other change rows.
 
-    Only partitions holding a replaced row or a change row are rewritten: their merged rows are staged first, then the
-    partitions are dropped and the staged rows appended.  The staging table is recorded in ``state_table`` before the
-    target is touched.  A merge that was stopped after that is finished from its staged rows before the changes of this
-    call are merged, so neither set is lost.
+    Only partitions holding a replaced row are rewritten; to all others the change rows are appended.  The change rows
+    and the rows that stay in rewritten partitions are staged first, and the staging table is recorded in
+    ``state_table`` before the target is touched.  A merge that was stopped after that is finished from its staged rows
+    before the changes of this call are merged, so neither set is lost.
     """
     pending = _pending_merge(spark, state_table)
     if pending is not None:
-        _publish_merge(spark, target, partition_col, pending, state_table)
+        _publish_merge(spark, target, keys, partition_col, pending, state_table, resumed=True)
         _drop_staging(spark, pending)
 
     staging = f"{target}_merge_{uuid.uuid4().hex[:8]}"
-    one_per_key = changes.dropDuplicates(list(keys)).withColumn(partition_col, partition_expr)
     current = spark.table(target)
+    one_per_key = changes.dropDuplicates(list(keys)).withColumn(partition_col, partition_expr)
+    staged = workspace.materialise(one_per_key.select(*current.columns), staging)
+    # The keys grow with the changes, and files understate their size in memory: they are dealt out, never broadcast.
+    changed = staged.select(*keys).hint("merge")
     # A changed row may have left its partition, so the keys (and only they) are looked up in all of them.
-    replaced = current.select(*keys, partition_col).join(one_per_key.select(*keys), list(keys), "left_semi")
+    replaced = current.select(*keys, partition_col).join(changed, list(keys), "left_semi")
+    # After a stop, a row without a full key can't be told from older ones, so its partition is rewritten too.
+    unkeyed = staged.filter(reduce(or_, [F.col(k).isNull() for k in keys]))
     parts = workspace.materialise(
-        one_per_key.select(partition_col).union(replaced.select(partition_col)).distinct(), f"{staging}_partitions")
-    kept = current.filter(_in_partitions(partition_col, [r[0] for r in parts.collect()])).join(
-        one_per_key.select(*keys), list(keys), "left_anti")
-    workspace.materialise(kept.select(*current.columns).unionByName(one_per_key.select(*current.columns)), staging)
+        replaced.select(partition_col).union(unkeyed.select(partition_col)).distinct(), f"{staging}_partitions")
+    rewritten = [r[0] for r in parts.collect()]
+    if rewritten:
+        kept = current.filter(_in_partitions(partition_col, rewritten)).join(changed, list(keys), "left_anti")
+        sinks.append_rows(kept, staging)
     _record(spark, state_table, staging, "staged")
-    _publish_merge(spark, target, partition_col, staging, state_table)
+    _publish_merge(spark, target, keys, partition_col, staging, state_table)
     _drop_staging(spark, staging)
     return spark.table(target)
 
@@ -101,11 +109,19 @@ def _in_partitions(column: str, values: Sequence) -> Column:
     return listed | F.col(column).isNull() if None in values else listed
 
 
-def _publish_merge(spark: SparkSession, target: str, partition_col: str, staging: str, state_table: str) -> None:
-    """Put a staged merge in place of the partitions it covers; repeating it after a stop gives the same table."""
+def _publish_merge(
+    spark: SparkSession, target: str, keys: Sequence[str], partition_col: str, staging: str, state_table: str,
+    resumed: bool = False,
+) -> None:
+    """Drop the partitions that a staged merge rewrites and append its rows; repeating it after a stop gives the same table."""
     values = [r[0] for r in spark.table(f"{staging}_partitions").collect()]
     sinks.drop_partitions(spark, target, partition_col, values)
     staged = spark.table(staging).select(*spark.table(target).columns)
+    if resumed:
+        # The stopped run may have appended some rows already.
+        same = [*keys, partition_col]
+        held = spark.table(target).select(*[F.col(c).alias(f"held_{c}") for c in same]).hint("merge")
+        staged = staged.join(held, [F.col(c).eqNullSafe(F.col(f"held_{c}")) for c in same], "left_anti")
     staged.hint("rebalance", F.col(partition_col)).write.insertInto(target)
     _record(spark, state_table, staging, "done")
 

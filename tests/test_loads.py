@@ -102,6 +102,41 @@ def test_changes_survive_a_stopped_merge(spark, monkeypatch, stop_at):
     assert sorted(map(tuple, spark.table(target).select("k", "v").collect())) == [(1, "a"), (2, "b2"), (3, "c2")]
 
 
+def test_merge_leaves_the_files_of_months_without_replaced_rows(spark):
+    db = workspace.new_database(spark)
+    target, month = f"{db}.t", F.trunc("d", "month")
+    row = lambda k, v, m: (k, v, m and dt.date(2024, m, 5), dt.datetime(2024, 6, 6))
+    sinks.replace_table(_table(spark, [row(1, "a", 1), row(2, "b", 2), row(3, "c", 3)]).withColumn("m", month), target, partition_by=["m"])
+    files = lambda: {r[0].month: r[1] for r in spark.table(target).filter("v in ('a', 'b', 'c')").select("m", F.input_file_name()).collect()}
+    before = files()
+    loads.upsert_by_key(spark, target, _table(spark, [row(2, "b2", 3), row(4, "d", 1), row(5, "e", 4)]), ["k"], "m", month, f"{db}.log")
+    assert sorted(map(tuple, spark.table(target).select("k", "v").collect())) == [(1, "a"), (2, "b2"), (3, "c"), (4, "d"), (5, "e")]
+    assert files() == {m: f for m, f in before.items() if m != 2}
+
+
+def test_merge_stopped_after_appending_adds_no_row_twice(spark, monkeypatch):
+    db = workspace.new_database(spark)
+    target, month = f"{db}.t", F.trunc("d", "month")
+    row = lambda k, v, m: (k, v, m and dt.date(2024, m, 5), dt.datetime(2024, 6, 6))
+    held = [row(1, "a", 1), row(2, "b", 2), row(None, "n", 3), row(6, "f", 2), row(6, "f", 5)]
+    sinks.replace_table(_table(spark, held).withColumn("m", month), target, partition_by=["m"])
+    record = loads._record
+
+    def stopped(spark, state_table, staging, status):
+        if status == "done":
+            raise RuntimeError("stopped")
+        record(spark, state_table, staging, status)
+
+    monkeypatch.setattr(loads, "_record", stopped)
+    changes = [row(2, "b2", 4), row(4, "d", 1), row(5, "e", None), row(None, "n", 3)]
+    with pytest.raises(RuntimeError):
+        loads.upsert_by_key(spark, target, _table(spark, changes), ["k"], "m", month, f"{db}.log")
+    monkeypatch.setattr(loads, "_record", record)
+    loads.upsert_by_key(spark, target, _table(spark, []), ["k"], "m", month, f"{db}.log")
+    got = sorted(tuple(r) for r in spark.table(target).selectExpr("coalesce(k, 0)", "v", "coalesce(month(d), 0)").collect())
+    assert got == [(0, "n", 3), (0, "n", 3), (1, "a", 1), (2, "b2", 4), (4, "d", 1), (5, "e", 0), (6, "f", 2), (6, "f", 5)]
+
+
 def test_one_dominant_partition_is_written_by_several_tasks(spark):
     db = workspace.new_database(spark)
     rows = spark.range(400_000).select(F.sha2(F.col("id").cast("string"), 256).alias("v"), F.when(F.col("id") % 50 == 0, "rare").otherwise("hot").alias("p"))
