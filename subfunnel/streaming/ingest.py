subscriptions_stream_ingest: drop repeated lines without aggregating whole rows

Symptom: Most of the ingest's time went into dropping repeated lines, and the first batch listed its months to look for copies in an empty table.
Evidence: dropDuplicates carried every column of the wide lines through a sorted aggregation on both sides of the shuffle; over 0.06 GB the job shuffled 693 MB and used 1851 s of JVM CPU a GB. The input itself was read once.
Fix: Keep the first row of each key by a window, which drops copies before and after the shuffle, and skip the look-up while the clean table is empty.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2049 -> 1122 s, shuffle 6.95 -> 6.04 GB, spill 0.00 -> 0.00 GB, read 7.74 -> 5.53 GB, longest task 50 -> 23 s, peak JVM execution memory of a task 839 -> 839 MB; at 6 GB of input CPU 7753 -> 5292 s, shuffle 41.73 -> 36.22 GB, spill 24.79 -> 10.90 GB, read 45.16 -> 29.85 GB, longest task 73 -> 36 s, peak JVM execution memory of a task 1376 -> 1376 MB; with hot keys, at 1 GB of input CPU 1583 -> 1351 s, shuffle 6.96 -> 6.04 GB, spill 0.00 -> 0.00 GB, read 7.74 -> 5.54 GB, longest task 40 -> 30 s, peak JVM execution memory of a task 839 -> 839 MB.

@@ -18,13 +18,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from subfunnel.sources import sinks
 
 
+def one_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row of each key, NULL keys included; repeats are dropped before the rows are shuffled and again after.
+
+    For wide rows this is cheaper than ``dropDuplicates``, which carries every column through an aggregation.
+    """
+    copy = F.row_number().over(Window.partitionBy(*keys).orderBy(*keys))
+    return rows.withColumn("_copy", copy).filter(F.col("_copy") == 1).drop("_copy")
+
+
 def _new_rows(
     spark: SparkSession, rows: DataFrame, table: str, keys: Sequence[str], partition_col: str | None = None
 ) -> DataFrame:
@@ -35,7 +44,7 @@ def _new_rows(
     handful per batch) and filter the scan, since partition pruning is not
     derived from an anti join.
     """
-    if not sinks.table_exists(spark, table):
+    if not sinks.table_exists(spark, table) or (partition_col and not sinks.has_partitions(spark, table)):
         return rows
     existing = sinks.fresh_table(spark, table)
     if partition_col:
@@ -67,7 +76,7 @@ def ingest_batch(
 ) -> None:
     """Append the new lines of one micro-batch to the clean table, and rejected lines to the quarantine table."""
     spark = batch.sparkSession
-    unique = batch.dropDuplicates(list(keys)).persist()
+    unique = one_per_key(batch, keys).persist()
     try:
         rejected = F.coalesce(reject, F.lit(False))
         kept = unique.filter(~rejected).withColumn(partition_col, partition_expr)

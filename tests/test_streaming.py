@@ -76,6 +76,15 @@ def test_ingest_keeps_each_line_once_across_batches_and_restarts(spark, odd):
     assert sinks.fresh_table(spark, f"{db}.clean").count() == before
 
 
+def test_one_line_per_key_is_kept_without_aggregating_whole_rows(spark):
+    rows = [(1, 1, "a"), (1, 1, "a"), (1, None, "b"), (1, None, "b"), (None, None, None), (None, None, None), (2, 1, None)]
+    kept = ingest.one_per_key(spark.createDataFrame(rows, "bill int, line int, text string"), ["bill", "line"])
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, set(rows)))
+    # Repeats of a key are dropped on both sides of the shuffle, so a key with very many copies fills no task.
+    assert plan.count("WindowGroupLimit") == 2 and "Aggregate" not in plan
+
+
 def test_site_performance_stream_equals_a_full_build(spark, odd):
     sessions = pq.read_table(f"{odd}/sessions.parquet")
     purchases = pq.read_table(f"{odd}/purchases.parquet")
